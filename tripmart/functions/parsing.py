@@ -3,9 +3,13 @@
 The sources write times as ``M/d/yyyy H:mm`` with optional seconds and dates as ``M/d/yyyy``,
 with or without zero padding. Anything else (ISO text, a 12-hour clock, stray spaces, junk,
 impossible dates) must become NULL rather than raise or be guessed at, and the result must not
-depend on the session time zone or parser policy. So the text is matched against a pattern and
-its numeric fields go through ``try_make_timestamp_ntz``, which yields wall-clock time and NULL
-for impossible dates. Everything stays a JVM expression.
+depend on the session time zone or parser policy.
+
+The check uses plain string functions rather than a regular expression, because it runs on
+every trip and Spark may evaluate it more than once per row: deleting the ASCII digits must
+leave exactly the separators of the form (``// :`` or ``// ::``), and each field must have its
+allowed number of digits. The fields then go through ``try_make_timestamp_ntz``, which yields
+wall-clock time and NULL for impossible dates and clock readings.
 """
 
 from __future__ import annotations
@@ -13,39 +17,64 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# month/day/year hour:minute[:second] - one or two digits for month, day and hour,
-# four for year, two for minute and second.
-DATE_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}(:\d{2})?$"
-# month/day/year with one or two digits for month and day and four for year.
-DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
+DIGITS = "0123456789"
+# Separators left once the digits are deleted: M/d/yyyy H:mm and M/d/yyyy H:mm:ss
+TIME_SHAPES = ("// :", "// ::")
+DATE_SHAPE = "//"
+
+
+def _nth(text: Column, delimiter: str, index: int) -> Column:
+    """Field ``index`` (1-based) of ``text`` cut at ``delimiter``."""
+    return F.substring_index(F.substring_index(text, delimiter, index), delimiter, -1)
 
 
-def _field(parts: Column, index: int) -> Column:
-    return F.get(parts, index).try_cast("int")
+def _digits(field: Column, low: int, high: int) -> Column:
+    return F.length(field).between(low, high)
 
 
 def parse_date_time(text: Column | str) -> Column:
     """``timestamp_ntz`` of ``M/d/yyyy H:mm[:ss]`` text, NULL when the text is anything else."""
     text = F.col(text) if isinstance(text, str) else text
-    parts = F.split(text, "[/ :]")
-    second = F.coalesce(_field(parts, 5), F.lit(0))
+    shape = F.translate(text, DIGITS, "")
+    date = F.substring_index(text, " ", 1)
+    clock = F.substring_index(text, " ", -1)
+    month, day, year = _nth(date, "/", 1), _nth(date, "/", 2), _nth(date, "/", 3)
+    hour, minute = _nth(clock, ":", 1), _nth(clock, ":", 2)
+    with_seconds = shape == TIME_SHAPES[1]
+    second = F.when(with_seconds, _nth(clock, ":", 3))
+    well_formed = (
+        shape.isin(*TIME_SHAPES)
+        & _digits(month, 1, 2)
+        & _digits(day, 1, 2)
+        & _digits(year, 4, 4)
+        & _digits(hour, 1, 2)
+        & _digits(minute, 2, 2)
+        & (~with_seconds | _digits(second, 2, 2))
+    )
+    seconds = F.coalesce(second.try_cast("int"), F.lit(0))
     stamp = F.try_make_timestamp_ntz(
-        _field(parts, 2),
-        _field(parts, 0),
-        _field(parts, 1),
-        _field(parts, 3),
-        _field(parts, 4),
-        second,
+        year.try_cast("int"),
+        month.try_cast("int"),
+        day.try_cast("int"),
+        hour.try_cast("int"),
+        minute.try_cast("int"),
+        seconds,
     )
     # make_timestamp accepts second 60 as the next minute; a clock reading never shows it.
-    return F.when(text.rlike(DATE_TIME_PATTERN) & (second < 60), stamp)
+    return F.when(well_formed & (seconds < 60), stamp)
 
 
 def parse_date(text: Column | str) -> Column:
     """``timestamp_ntz`` of midnight for ``M/d/yyyy`` text, NULL when the text is anything else."""
     text = F.col(text) if isinstance(text, str) else text
-    parts = F.split(text, "/")
+    month, day, year = _nth(text, "/", 1), _nth(text, "/", 2), _nth(text, "/", 3)
+    well_formed = (
+        (F.translate(text, DIGITS, "") == DATE_SHAPE)
+        & _digits(month, 1, 2)
+        & _digits(day, 1, 2)
+        & _digits(year, 4, 4)
+    )
     stamp = F.try_make_timestamp_ntz(
-        _field(parts, 2), _field(parts, 0), _field(parts, 1), F.lit(0), F.lit(0), F.lit(0)
+        year.try_cast("int"), month.try_cast("int"), day.try_cast("int"), F.lit(0), F.lit(0), F.lit(0)
     )
-    return F.when(text.rlike(DATE_PATTERN), stamp)
+    return F.when(well_formed, stamp)

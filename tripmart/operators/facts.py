@@ -3,6 +3,11 @@
 Both facts stream their large input through broadcast lookups, so neither the trips nor the
 readings are shuffled, whatever their skew across zones or sensors.
 
+Hour keys are computed from parsed text. Lookups on them compare null-safely (``<=>``): the
+dimension has no NULL keys, so the result is the same as ``=``, but Spark then infers no
+``IS NOT NULL`` filter on the key. Such a filter would be pushed below the projection and
+repeat the whole text parse inside it, making the generated code too large to compile well.
+
 ``compat`` variants reproduce the original job's lookups, for comparison with its results:
 the year is ignored when looking up an hour, the drop-off hour is looked up with the pickup's
 month, and readings join every bridge row of their code, duplicates included.
@@ -42,8 +47,8 @@ def fact_trips(staged_trips: DataFrame, times: DataFrame, period: Period = JULY_
     pickup, dropoff = keys.alias("pickup"), keys.alias("dropoff")
     keyed = trip_hour_keys(staged_trips).alias("trip")
     kept = keyed.join(
-        pickup, F.col("trip.PU_date_id") == F.col("pickup.time_id"), "left_semi"
-    ).join(dropoff, F.col("trip.DO_date_id") == F.col("dropoff.time_id"), "left_semi")
+        pickup, F.col("trip.PU_date_id").eqNullSafe(F.col("pickup.time_id")), "left_semi"
+    ).join(dropoff, F.col("trip.DO_date_id").eqNullSafe(F.col("dropoff.time_id")), "left_semi")
     return kept.select(*TRIP_FACT_COLUMNS)
 
 
@@ -77,15 +82,15 @@ def fact_trips_compat(
     )
     joined = staged_trips.join(
         pickup,
-        (F.col("month") == F.col("pu_m"))
-        & (F.col("PU_day") == F.col("pu_d"))
-        & (F.col("PU_hour") == F.col("pu_h")),
+        F.col("month").eqNullSafe(F.col("pu_m"))
+        & F.col("PU_day").eqNullSafe(F.col("pu_d"))
+        & F.col("PU_hour").eqNullSafe(F.col("pu_h")),
         "inner",
     ).join(
         dropoff,
-        (F.col("month") == F.col("do_m"))
-        & (F.col("DO_day") == F.col("do_d"))
-        & (F.col("DO_hour") == F.col("do_h")),
+        F.col("month").eqNullSafe(F.col("do_m"))
+        & F.col("DO_day").eqNullSafe(F.col("do_d"))
+        & F.col("DO_hour").eqNullSafe(F.col("do_h")),
         "inner",
     )
     return joined.select(*TRIP_FACT_COLUMNS)
@@ -98,9 +103,9 @@ def location_pairs(locations: DataFrame) -> DataFrame:
 
 def keyed_readings(staged_readings: DataFrame, times: DataFrame, period: Period) -> DataFrame:
     """Staged readings whose hour key is a ``time_id`` of the dimension, with that key."""
-    keys = time_keys(times, period)
+    keys = time_keys(times, period).withColumnRenamed("time_id", "known_time_id")
     keyed = staged_readings.withColumn("time_id", time_key_of_reading())
-    return keyed.join(keys, "time_id", "left_semi")
+    return keyed.join(keys, keyed["time_id"].eqNullSafe(keys["known_time_id"]), "left_semi")
 
 
 def fact_temperatures(
@@ -134,9 +139,9 @@ def fact_temperatures_compat(
     )
     keyed = staged_readings.join(
         hours,
-        (F.col("month") == F.col("t_m"))
-        & (F.col("day") == F.col("t_d"))
-        & (F.col("hour") == F.col("t_h")),
+        F.col("month").eqNullSafe(F.col("t_m"))
+        & F.col("day").eqNullSafe(F.col("t_d"))
+        & F.col("hour").eqNullSafe(F.col("t_h")),
         "inner",
     )
     bridge = broadcast_if_small(locations.select("nta_code", "location_id"))

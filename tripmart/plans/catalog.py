@@ -25,7 +25,7 @@ from tripmart.operators import (
 from tripmart.operators.facts import keyed_readings
 from tripmart.plans import jobs, star
 from tripmart.plans.sinks import read_star_table, read_typed, write_partitioned, write_star_table
-from tripmart.settings import JULY_2018, Period, work_folder
+from tripmart.settings import JULY_2018, Period, run_folder, work_folder
 from tripmart.sources import readers
 from tripmart.streaming import jobs as streams
 
@@ -403,7 +403,7 @@ def _fixed_dimensions(spark: SparkSession, data_dir: str, folder: str) -> tuple[
 
 
 def stream_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = work_folder(spark, "stream_trip_fact", data_dir)
+    folder = run_folder(spark, "stream_trip_fact")
     times, _ = _fixed_dimensions(spark, data_dir, f"{folder}/dims")
     trips = streams.read_file_stream(spark, data_dir, schemas.TRIPS, "taxi_trips.parquet")
     streams.start_trip_fact_stream(
@@ -413,7 +413,7 @@ def stream_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_temperature_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = work_folder(spark, "stream_temperature_fact", data_dir)
+    folder = run_folder(spark, "stream_temperature_fact")
     times, locations = _fixed_dimensions(spark, data_dir, f"{folder}/dims")
     readings = streams.read_file_stream(
         spark, data_dir, schemas.READINGS, "sensor_readings.parquet"
@@ -425,7 +425,7 @@ def stream_temperature_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = work_folder(spark, "stream_hourly_demand", data_dir)
+    folder = run_folder(spark, "stream_hourly_demand")
     trips = streams.read_file_stream(spark, data_dir, schemas.TRIPS, "taxi_trips.parquet")
     streams.start_hourly_demand_stream(
         trips, f"{folder}/out", f"{folder}/checkpoint"
@@ -434,7 +434,7 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_demand_temperature_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = work_folder(spark, "stream_demand_temperature_join", data_dir)
+    folder = run_folder(spark, "stream_demand_temperature_join")
     times, locations = _fixed_dimensions(spark, data_dir, f"{folder}/dims")
     trips = streams.read_file_stream(spark, data_dir, schemas.TRIPS, "taxi_trips.parquet")
     readings = streams.read_file_stream(

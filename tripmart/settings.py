@@ -5,6 +5,7 @@ from __future__ import annotations
 import calendar
 import hashlib
 import tempfile
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -96,3 +97,8 @@ def work_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """Stable output folder for one job over given inputs, below the shared folder."""
     digest = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12]
     return f"{shared_folder(spark)}/tripmart/{job}/{digest}"
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job``, below the shared folder."""
+    return f"{shared_folder(spark)}/tripmart/{job}/run-{uuid.uuid4().hex}"
