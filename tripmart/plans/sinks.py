@@ -6,11 +6,15 @@ leaves the same content as writing once and a rerun discards whatever a stopped
 Before a partitioned write the rows are rebalanced on the partition columns: Spark groups each
 partition value into few tasks, so each task writes few folders, while adaptive execution splits
 a partition value that holds a large share of the rows over several tasks instead of one.
+During that write adaptive execution is kept from merging small shuffle partitions: the cost of
+a partitioned write grows with the number of folders, not bytes, so merging by size would leave
+many thousands of folders to a single task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +22,22 @@ from pyspark.sql.types import StructType
 from tripmart.schemas import STAR_LAYOUT
 
 
+COALESCE_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
+
+
+@contextmanager
+def _uncoalesced(spark: SparkSession) -> Iterator[None]:
+    previous = spark.conf.get(COALESCE_SETTING, None)
+    spark.conf.set(COALESCE_SETTING, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(COALESCE_SETTING)
+        else:
+            spark.conf.set(COALESCE_SETTING, previous)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -28,10 +48,14 @@ def write_partitioned(
 
     ``sort_within`` orders rows inside each file after the partition columns.
     """
-    out = df.hint("rebalance", *partition_by) if partition_by else df
+    if not partition_by:
+        df.write.mode("overwrite").parquet(path)
+        return
+    out = df.hint("rebalance", *partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
-    out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    with _uncoalesced(df.sparkSession):
+        out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
