@@ -72,6 +72,7 @@ WRITE_QUERIES = {
     "trips_for_pickup_zone": catalog_sql.TRIPS_FOR_PICKUP_ZONE_SQL,
     "build_star_schema": catalog_sql.BUILD_STAR_SCHEMA_SQL,
     "restart_star_build": catalog_sql.RESTART_STAR_BUILD_SQL,
+    "build_star_compat": catalog_sql.BUILD_STAR_COMPAT_SQL,
     "stream_trip_fact": catalog_sql.STREAM_TRIP_FACT_SQL,
     "stream_temperature_fact": catalog_sql.STREAM_TEMPERATURE_FACT_SQL,
     "stream_hourly_demand": catalog_sql.STREAM_HOURLY_DEMAND_SQL,

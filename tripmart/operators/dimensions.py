@@ -32,7 +32,9 @@ def dim_times(staged_readings: DataFrame, period: Period = JULY_2018) -> DataFra
         F.dayofmonth("date").alias("day"),
         F.dayofweek("date").alias("weekday"),
         F.col("hour"),
-        hour_key("date", "hour").alias("time_id"),
+        # Never NULL here (date and hour were checked); stated so that joins on the key infer
+        # no IS NOT NULL filter that would repeat the date parse below the distinct.
+        F.coalesce(hour_key("date", "hour"), F.lit(0).cast("long")).alias("time_id"),
     )
 
 

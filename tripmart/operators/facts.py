@@ -7,6 +7,8 @@ Hour keys are computed from parsed text. Lookups on them compare null-safely (``
 dimension has no NULL keys, so the result is the same as ``=``, but Spark then infers no
 ``IS NOT NULL`` filter on the key. Such a filter would be pushed below the projection and
 repeat the whole text parse inside it, making the generated code too large to compile well.
+For the same reason the facts' keys are declared non-NULL once the lookup has kept only known
+hours (``known_key``), so later joins and groupings on them infer no such filter either.
 
 ``compat`` variants reproduce the original job's lookups, for comparison with its results:
 the year is ignored when looking up an hour, the drop-off hour is looked up with the pickup's
@@ -28,6 +30,15 @@ TRIP_FACT_COLUMNS = tuple(TRIP_FACT.fieldNames())
 TEMPERATURE_FACT_COLUMNS = tuple(TEMPERATURE_FACT.fieldNames())
 
 
+def known_key(column: str):
+    """A key column that a lookup has already proven non-NULL, typed as non-nullable."""
+    return F.coalesce(F.col(column), F.lit(0).cast("long")).alias(column)
+
+
+def _with_known_keys(df: DataFrame, columns: tuple[str, ...], *keys: str) -> DataFrame:
+    return df.select(*[known_key(c) if c in keys else F.col(c) for c in columns])
+
+
 def trip_hour_keys(staged_trips: DataFrame) -> DataFrame:
     """Staged trips with the pickup and drop-off hour keys (NULL when a time is NULL)."""
     return staged_trips.withColumns(
@@ -49,7 +60,7 @@ def fact_trips(staged_trips: DataFrame, times: DataFrame, period: Period = JULY_
     kept = keyed.join(
         pickup, F.col("trip.PU_date_id").eqNullSafe(F.col("pickup.time_id")), "left_semi"
     ).join(dropoff, F.col("trip.DO_date_id").eqNullSafe(F.col("dropoff.time_id")), "left_semi")
-    return kept.select(*TRIP_FACT_COLUMNS)
+    return _with_known_keys(kept, TRIP_FACT_COLUMNS, "PU_date_id", "DO_date_id")
 
 
 def _require_single_month(period: Period) -> None:
@@ -93,7 +104,7 @@ def fact_trips_compat(
         & F.col("DO_hour").eqNullSafe(F.col("do_h")),
         "inner",
     )
-    return joined.select(*TRIP_FACT_COLUMNS)
+    return _with_known_keys(joined, TRIP_FACT_COLUMNS, "PU_date_id", "DO_date_id")
 
 
 def location_pairs(locations: DataFrame) -> DataFrame:
@@ -105,7 +116,8 @@ def keyed_readings(staged_readings: DataFrame, times: DataFrame, period: Period)
     """Staged readings whose hour key is a ``time_id`` of the dimension, with that key."""
     keys = time_keys(times, period).withColumnRenamed("time_id", "known_time_id")
     keyed = staged_readings.withColumn("time_id", time_key_of_reading())
-    return keyed.join(keys, keyed["time_id"].eqNullSafe(keys["known_time_id"]), "left_semi")
+    kept = keyed.join(keys, keyed["time_id"].eqNullSafe(keys["known_time_id"]), "left_semi")
+    return kept.withColumn("time_id", known_key("time_id"))
 
 
 def fact_temperatures(
@@ -117,7 +129,7 @@ def fact_temperatures(
     """Readings keyed to their hour and fanned out to each distinct zone of their code."""
     kept = keyed_readings(staged_readings, times, period)
     fanned = kept.join(location_pairs(locations), "nta_code", "inner")
-    return fanned.select(*TEMPERATURE_FACT_COLUMNS)
+    return _with_known_keys(fanned, TEMPERATURE_FACT_COLUMNS, "time_id")
 
 
 def fact_temperatures_compat(
@@ -145,4 +157,5 @@ def fact_temperatures_compat(
         "inner",
     )
     bridge = broadcast_if_small(locations.select("nta_code", "location_id"))
-    return keyed.join(bridge, "nta_code", "inner").select(*TEMPERATURE_FACT_COLUMNS)
+    fanned = keyed.join(bridge, "nta_code", "inner")
+    return _with_known_keys(fanned, TEMPERATURE_FACT_COLUMNS, "time_id")

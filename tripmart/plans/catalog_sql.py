@@ -110,6 +110,19 @@ fact_temperatures AS (
   SELECT r.time_id, p.location_id, r.air_temp, r.install_type
   FROM reading_keys r JOIN location_pairs p ON r.nta_code = p.nta_code
   WHERE r.time_id IN (SELECT time_id FROM times)),
+fact_trips_compat AS (
+  SELECT s.vendor_id, tp.time_id AS PU_date_id, td.time_id AS DO_date_id, s.passenger_count,
+         s.trip_distance, s.PU_location_id, s.DO_location_id, s.payment_type,
+         s.fare_amount, s.extra, s.mta_tax, s.tip_amount, s.tolls_amount,
+         s.improvement_surcharge, s.total_amount
+  FROM staged_trips s
+  JOIN times tp ON s.month = tp.month AND s.PU_day = tp.day AND s.PU_hour = tp.hour
+  JOIN times td ON s.month = td.month AND s.DO_day = td.day AND s.DO_hour = td.hour),
+fact_temperatures_compat AS (
+  SELECT t.time_id, l.location_id, r.air_temp, r.install_type
+  FROM staged_readings r
+  JOIN times t ON t.month = r.month AND t.day = r.day AND t.hour = r.hour
+  JOIN locations l ON l.nta_code = r.nta_code),
 valid_temps AS (
   SELECT time_id, location_id, avg(air_temp) AS avg_temp FROM fact_temperatures
   WHERE air_temp IS NOT NULL AND NOT isnan(air_temp) GROUP BY time_id, location_id),
@@ -162,21 +175,9 @@ DIM_LOCATIONS_BY_BOROUGH_SQL = _with(
     FROM zones_split z JOIN ntas_split n ON z.nta_name = n.nta_name AND z.boro_name = n.boro_name"""
 )
 FACT_TRIPS_SQL = _with("SELECT * FROM fact_trips")
-FACT_TRIPS_COMPAT_SQL = _with(
-    f"""SELECT s.vendor_id, tp.time_id AS PU_date_id, td.time_id AS DO_date_id, s.passenger_count,
-       s.trip_distance, s.PU_location_id, s.DO_location_id, s.payment_type,
-       {", ".join("s." + c for c in MONEY_COLUMNS)}
-    FROM staged_trips s
-    JOIN times tp ON s.month = tp.month AND s.PU_day = tp.day AND s.PU_hour = tp.hour
-    JOIN times td ON s.month = td.month AND s.DO_day = td.day AND s.DO_hour = td.hour"""
-)
+FACT_TRIPS_COMPAT_SQL = _with("SELECT * FROM fact_trips_compat")
 FACT_TEMPERATURES_SQL = _with("SELECT * FROM fact_temperatures")
-FACT_TEMPERATURES_COMPAT_SQL = _with(
-    """SELECT t.time_id, l.location_id, r.air_temp, r.install_type
-    FROM staged_readings r
-    JOIN times t ON t.month = r.month AND t.day = r.day AND t.hour = r.hour
-    JOIN locations l ON l.nta_code = r.nta_code"""
-)
+FACT_TEMPERATURES_COMPAT_SQL = _with("SELECT * FROM fact_temperatures_compat")
 UNPARSED_TRIP_ROWS_SQL = _with(
     f"""SELECT vendor_id, PU_date, DO_date, passenger_count, trip_distance, ratecode_id,
        store_and_fwd_flag, PU_location_id, DO_location_id, payment_type, {_MONEY},
@@ -382,14 +383,21 @@ def _missing_profile() -> str:
     return "\nUNION ALL ".join(parts)
 
 
-def _table_stats() -> str:
+def _table_stats(sources: dict[str, str] = _STAR_SOURCES) -> str:
     return "\nUNION ALL ".join(
         f"SELECT '{name}' AS table_name, count(*) AS row_count, "
-        f"CAST({_missing_expr(schema)} AS BIGINT) AS missing_values FROM {_STAR_SOURCES[name]}"
+        f"CAST({_missing_expr(schema)} AS BIGINT) AS missing_values FROM {sources[name]}"
         for name, schema in _STAR
     )
 
 
+def _build_report(sources: dict[str, str] = _STAR_SOURCES) -> str:
+    return f"""SELECT table_name, row_count, missing_values,
+       (SELECT count(*) FROM times) = {_HOURS_IN_PERIOD}
+         AND (SELECT sum(missing_values) FROM ({_table_stats(sources)}) t) = 0 AS gate_passed
+    FROM ({_table_stats(sources)}) s"""
+
+
 MISSING_PROFILE_SQL = _with(_missing_profile())
 CHECK_ROW_COUNT_SQL = _with(
     f"""SELECT 'times' AS table_name, count(*) AS observed, CAST({_HOURS_IN_PERIOD} AS BIGINT) AS expected,
@@ -407,11 +415,16 @@ QUALITY_GATE_SQL = _with(
     SELECT 'no_missing', table_name, missing_values, CAST(0 AS BIGINT), missing_values = 0
     FROM ({_table_stats()}) s"""
 )
-BUILD_STAR_SCHEMA_SQL = _with(
-    f"""SELECT table_name, row_count, missing_values,
-       (SELECT count(*) FROM times) = {_HOURS_IN_PERIOD}
-         AND (SELECT sum(missing_values) FROM ({_table_stats()}) t) = 0 AS gate_passed
-    FROM ({_table_stats()}) s"""
+BUILD_STAR_SCHEMA_SQL = _with(_build_report())
+BUILD_STAR_COMPAT_SQL = _with(
+    _build_report(
+        {
+            "times": "times",
+            "locations": "locations",
+            "trips": "fact_trips_compat",
+            "temperatures": "fact_temperatures_compat",
+        }
+    )
 )
 PREVIEW_ROWS_SQL = _with(
     "SELECT * FROM fact_trips ORDER BY "
