@@ -133,6 +133,7 @@ def star_key_integrity(
         F.count_if(~F.col("time_known")).alias("temperature_time"),
         F.count_if(~F.col("loc_known")).alias("temperature_location"),
     )
+
     def as_rows(counts: DataFrame) -> DataFrame:
         return counts.unpivot(
             ids=[], values=counts.columns, variableColumnName="check_name", valueColumnName="v"

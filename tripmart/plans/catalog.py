@@ -364,7 +364,7 @@ def sink_trips_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_for_pickup_zone(spark: SparkSession, data_dir: str, zone: int = 87) -> DataFrame:
     """Rows of one pickup zone from the written trip fact; only that zone's folders are read."""
-    written = sink_trips(spark, data_dir)
+    written = _sink(spark, data_dir, "trips_for_pickup_zone", "trips", fact_trips(spark, data_dir))
     return written.where(F.col("PU_location_id") == zone)
 
 
