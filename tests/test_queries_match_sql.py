@@ -73,6 +73,7 @@ WRITE_QUERIES = {
     "build_star_schema": catalog_sql.BUILD_STAR_SCHEMA_SQL,
     "restart_star_build": catalog_sql.RESTART_STAR_BUILD_SQL,
     "build_star_compat": catalog_sql.BUILD_STAR_COMPAT_SQL,
+    "backfill_periods": catalog_sql.BACKFILL_PERIODS_SQL,
     "stream_trip_fact": catalog_sql.STREAM_TRIP_FACT_SQL,
     "stream_temperature_fact": catalog_sql.STREAM_TEMPERATURE_FACT_SQL,
     "stream_hourly_demand": catalog_sql.STREAM_HOURLY_DEMAND_SQL,

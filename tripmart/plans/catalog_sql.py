@@ -137,6 +137,7 @@ panel AS (
 
 
 def _with(body: str) -> str:
+    """``body`` after the shared CTEs; a body starting with ',' adds CTEs of its own first."""
     return f"WITH {_BASE.strip()}\n{body.strip()}\n"
 
 
@@ -452,3 +453,35 @@ STREAM_TRIP_FACT_SQL = FACT_TRIPS_SQL
 STREAM_TEMPERATURE_FACT_SQL = FACT_TEMPERATURES_SQL
 RESTART_STAR_BUILD_SQL = BUILD_STAR_SCHEMA_SQL
 
+
+
+# Backfill of June, July and August 2018: a time_id belongs to exactly one month, so a trip counts
+# for a month only when both of its hours are in that month's dimension.
+BACKFILL_PERIODS_SQL = _with(
+    """, bf_periods AS (SELECT * FROM (VALUES ('2018-06'), ('2018-07'), ('2018-08')) p(period)),
+    bf_times AS (
+      SELECT DISTINCT strftime(date, '%Y-%m') AS period,
+             CAST(year(date) * 1000000 + month(date) * 10000 + day(date) * 100 + hour AS BIGINT)
+               AS time_id
+      FROM staged_readings
+      WHERE date >= TIMESTAMP '2018-06-01' AND date < TIMESTAMP '2018-09-01'
+        AND hour BETWEEN 0 AND 23),
+    bf_trips AS (
+      SELECT p.period FROM trip_keys k
+      JOIN bf_times p ON k.pu_key = p.time_id
+      JOIN bf_times d ON k.do_key = d.time_id AND d.period = p.period),
+    bf_temps AS (
+      SELECT t.period FROM reading_keys r
+      JOIN bf_times t ON r.time_id = t.time_id
+      JOIN location_pairs l ON r.nta_code = l.nta_code),
+    bf_counts AS (
+      SELECT period, 'times' AS table_name, count(*) AS n FROM bf_times GROUP BY 1
+      UNION ALL SELECT period, 'trips', count(*) FROM bf_trips GROUP BY 1
+      UNION ALL SELECT period, 'temperatures', count(*) FROM bf_temps GROUP BY 1)
+    SELECT p.period, t.table_name,
+           CAST(CASE WHEN t.table_name = 'locations' THEN (SELECT count(*) FROM locations)
+                     ELSE COALESCE(c.n, 0) END AS BIGINT) AS row_count
+    FROM bf_periods p
+    CROSS JOIN (VALUES ('times'), ('locations'), ('trips'), ('temperatures')) t(table_name)
+    LEFT JOIN bf_counts c ON c.period = p.period AND c.table_name = t.table_name"""
+)
