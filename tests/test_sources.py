@@ -1,4 +1,4 @@
-"""The original file formats read into the same tables as the Parquet copies."""
+"""CSV and JSON exports read into the same tables as the Parquet copies."""
 
 from __future__ import annotations
 

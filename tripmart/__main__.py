@@ -30,7 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--nta-json", help="positional JSON document of neighbourhoods")
     build.add_argument("--output", required=True, help="output root")
     build.add_argument("--period", action="append", default=None, help="yyyy-MM, repeatable")
-    build.add_argument("--compat", action="store_true", help="the original job's lookups")
+    build.add_argument("--compat", action="store_true", help="legacy lookups: year ignored, drop-off with pickup month")
     return parser
 
 

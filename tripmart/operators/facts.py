@@ -10,7 +10,7 @@ repeat the whole text parse inside it, making the generated code too large to co
 For the same reason the facts' keys are declared non-NULL once the lookup has kept only known
 hours (``known_key``), so later joins and groupings on them infer no such filter either.
 
-``compat`` variants reproduce the original job's lookups, for comparison with its results:
+``compat`` variants apply the legacy lookups, so that results can be compared with earlier runs:
 the year is ignored when looking up an hour, the drop-off hour is looked up with the pickup's
 month, and readings join every bridge row of their code, duplicates included.
 """
@@ -65,13 +65,13 @@ def fact_trips(staged_trips: DataFrame, times: DataFrame, period: Period = JULY_
 
 def _require_single_month(period: Period) -> None:
     if not period.is_single_month:
-        raise ValueError("the original job's lookups are defined for single-month periods only")
+        raise ValueError("the legacy lookups are defined for single-month periods only")
 
 
 def fact_trips_compat(
     staged_trips: DataFrame, times: DataFrame, period: Period = JULY_2018
 ) -> DataFrame:
-    """Trip fact with the original lookups: (month, day, hour) only, drop-off with pickup month."""
+    """Trip fact with the legacy lookups: (month, day, hour) only, drop-off with pickup month."""
     _require_single_month(period)
     pickup = broadcast_times(
         times.select(
@@ -138,7 +138,7 @@ def fact_temperatures_compat(
     locations: DataFrame,
     period: Period = JULY_2018,
 ) -> DataFrame:
-    """Temperature fact with the original joins: year ignored, every bridge row joined."""
+    """Temperature fact with the legacy joins: year ignored, every bridge row joined."""
     _require_single_month(period)
     hours = broadcast_times(
         times.select(

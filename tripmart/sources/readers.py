@@ -104,7 +104,7 @@ def read_raw_tables(spark: SparkSession, folder: str) -> RawInputs:
 def read_raw_files(
     spark: SparkSession, trips_csv: str, readings_csv: str, zones_csv: str, nta_json: str
 ) -> RawInputs:
-    """Read the four inputs as the original exports: three CSV files and one JSON document."""
+    """Read the four inputs as exported files: three CSV files and one JSON document."""
     return RawInputs(
         trips=read_csv_table(spark, trips_csv, schemas.TRIPS),
         readings=read_csv_table(spark, readings_csv, schemas.READINGS),
