@@ -46,5 +46,11 @@ def key_hour(key: Column) -> Column:
 
 
 def key_date(key: Column) -> Column:
-    """Calendar date of an hour key."""
-    return F.make_date(key_year(key), key_month(key), key_day(key))
+    """Calendar date of an hour key; NULL, never an error, for a key that is no real hour.
+
+    Spark may evaluate this below a filter or join that removes such keys, so it must not raise.
+    """
+    midnight = F.try_make_timestamp_ntz(
+        key_year(key), key_month(key), key_day(key), F.lit(0), F.lit(0), F.lit(0)
+    )
+    return midnight.cast("date")
