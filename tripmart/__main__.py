@@ -1,6 +1,6 @@
 """Command line: build the star for one or more monthly periods.
 
-    spark-submit -m tripmart build --input <folder> --output <root> [--period 2018-07 ...]
+    python -m tripmart build --input <folder> --output <root> [--period 2018-07 ...]
         [--compat] [--csv TRIPS READINGS ZONES --nta-json NTAS]
 
 With one period the star is written under ``<root>``; with several, under ``<root>/yyyy-MM``

@@ -288,14 +288,18 @@ def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "ntas_raw": raw.ntas,
         "ntas_split": staging.split_nta_names(raw.ntas),
         "readings_raw": raw.readings,
-        "trips_raw": raw.trips,
-        "trips_unparsed": staged.where(F.col("PU_date").isNull() | F.col("DO_date").isNull()),
         "times": built.times,
         "locations": built.locations,
         "trips": built.trips,
         "temperatures": built.temperatures,
     }
-    return quality.count_rows(spark, relations)
+    # Raw and unparsed trips are counted in one pass over the trips.
+    trip_counts = staged.agg(
+        F.count(F.lit(1)).alias("trips_raw"),
+        F.count_if(F.col("PU_date").isNull() | F.col("DO_date").isNull()).alias("trips_unparsed"),
+    ).unpivot(ids=[], values=["trips_raw", "trips_unparsed"], variableColumnName="relation",
+              valueColumnName="row_count")
+    return quality.count_rows(spark, relations).unionByName(trip_counts)
 
 
 # --- quality ------------------------------------------------------------------------------
