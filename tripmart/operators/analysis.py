@@ -268,3 +268,21 @@ def sensor_hour_coverage(period_readings: DataFrame, period: Period = JULY_2018)
         (F.col("readings") - F.col("hours")).alias("repeated"),
         (F.col("hours") / F.lit(float(period.hours))).alias("coverage"),
     )
+
+
+def demand_lift_in_hot_hours(panel: DataFrame, threshold: float = 85.0) -> DataFrame:
+    """Per zone: mean pickups per location-hour at or above ``threshold`` degrees versus below.
+
+    ``lift`` is the ratio of the two means, NULL when the zone has no cooler hour or no pickups
+    in its cooler hours. One grouped pass over the panel.
+    """
+    hot = F.col("avg_temp") >= threshold
+    stats = panel.groupBy("location_id").agg(
+        F.count_if(hot).alias("hot_hours"),
+        F.count_if(~hot).alias("other_hours"),
+        F.avg(F.when(hot, F.col("trips"))).alias("hot_trips_per_hour"),
+        F.avg(F.when(~hot, F.col("trips"))).alias("other_trips_per_hour"),
+    )
+    return stats.withColumn(
+        "lift", F.try_divide(F.col("hot_trips_per_hour"), F.col("other_trips_per_hour"))
+    )

@@ -169,6 +169,11 @@ def demand_temperature_regression(spark: SparkSession, data_dir: str) -> DataFra
     return analysis.demand_temperature_regression(_panel(spark, data_dir))
 
 
+def demand_lift_in_hot_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, pickups per location-hour in hours of 85 degrees or more versus the others."""
+    return analysis.demand_lift_in_hot_hours(_panel(spark, data_dir), 85.0)
+
+
 def demand_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     built = _star(spark, data_dir)
     return analysis.demand_by_weekday_hour(built.trips, built.times)

@@ -226,6 +226,16 @@ DEMAND_TEMPERATURE_REGRESSION_SQL = _with(
                       / var_pop(avg_temp)) / var_pop(trips) END AS r2
     FROM panel"""
 )
+DEMAND_LIFT_IN_HOT_HOURS_SQL = _with(
+    """SELECT location_id, count(*) FILTER (WHERE avg_temp >= 85) AS hot_hours,
+       count(*) FILTER (WHERE avg_temp < 85) AS other_hours,
+       avg(trips) FILTER (WHERE avg_temp >= 85) AS hot_trips_per_hour,
+       avg(trips) FILTER (WHERE avg_temp < 85) AS other_trips_per_hour,
+       CASE WHEN avg(trips) FILTER (WHERE avg_temp < 85) <> 0
+            THEN avg(trips) FILTER (WHERE avg_temp >= 85) / avg(trips) FILTER (WHERE avg_temp < 85)
+       END AS lift
+    FROM panel GROUP BY 1"""
+)
 DEMAND_BY_WEEKDAY_HOUR_SQL = _with(
     """SELECT t.weekday, t.hour,
        CAST(sum((SELECT count(*) FROM fact_trips f WHERE f.PU_date_id = t.time_id)) AS BIGINT)
