@@ -62,7 +62,7 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
     none = F.expr("CAST(array() AS array<bigint>)")
     hashes = F.transform(
         F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS),
-        lambda i: F.xxhash64(*[F.col("_hashes").getItem(i + k) for k in range(WINDOW_WORDS)]))
+        lambda i: F.xxhash64(*[F.col("_hashes")[i + k] for k in range(WINDOW_WORDS)]))
     bits = F.length(F.bin(F.size(windows)))
 
     def window_of(value: Column) -> Column:
