@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +28,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def place_among(bounds: list[int], key: Column) -> Column:
+    """How many of the sorted ``bounds`` are at most ``key``, looked up in two steps."""
+    step = max(1, round(len(bounds) ** 0.5))
+    groups = [bounds[i : i + step] for i in range(0, len(bounds), step)]
+    group = F.size(F.filter(F.lit([g[0] for g in groups]), lambda b: b <= key))
+    inside = F.size(F.filter(F.array(*map(F.lit, groups))[group - 1], lambda b: b <= key))
+    return (group - 1) * step + inside

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.quality_rules import BLANK_RUN, BLANKS
-from tripmart.llm.shared import read_table, shuffle_partitions
+from tripmart.llm.shared import place_among, read_table, shuffle_partitions
 
 GRAM_WORDS = 5
 WINDOW_GRAMS = 5
@@ -63,15 +63,6 @@ def likeness(a: str, b: str) -> Column:
     return F.when(union == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / union)
 
 
-def _place_among(bounds: list[int], key: Column) -> Column:
-    """How many of the sorted ``bounds`` are at most ``key``, looked up in two steps."""
-    step = max(1, round(len(bounds) ** 0.5))
-    groups = [bounds[i : i + step] for i in range(0, len(bounds), step)]
-    group = F.size(F.filter(F.lit([g[0] for g in groups]), lambda b: b <= key))
-    inside = F.size(F.filter(F.array(*map(F.lit, groups))[group - 1], lambda b: b <= key))
-    return (group - 1) * step + inside
-
-
 def with_next(docs: DataFrame, parts_per_task: int = 8) -> tuple[DataFrame, Window]:
     """Place each document in one part with the document that follows it by ``doc_id``.
 
@@ -91,7 +82,7 @@ def with_next(docs: DataFrame, parts_per_task: int = 8) -> tuple[DataFrame, Wind
     own = F.struct(part.alias("part"), F.lit(0).alias("lap"), F.lit(False).alias("guest"))
     guest = F.struct(
         F.when(first, len(bounds)).otherwise(part - 1).alias("part"), F.when(first, 1).otherwise(0).alias("lap"), F.lit(True).alias("guest"))
-    rows = docs.select("doc_id", "text", key.alias("key"), _place_among(bounds, key).alias("_part")).select(
+    rows = docs.select("doc_id", "text", key.alias("key"), place_among(bounds, key).alias("_part")).select(
         "doc_id", "text", "key",
         F.explode(F.when(F.array_contains(F.lit(bounds), F.col("key")), F.array(own, guest)).otherwise(F.array(own))).alias("at"),
     ).select("doc_id", "text", "key", "at.*", F.xxhash64("text").alias("text_order"))
