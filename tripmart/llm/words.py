@@ -101,6 +101,12 @@ def _cut(raw: np.ndarray, offsets: np.ndarray, end: int) -> int:
     return border
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order; sorting is faster here than a hash table."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` adjacent words; runs may cross texts."""
     if len(words) < length:
@@ -124,7 +130,7 @@ def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         n = end - begin
         if n >= length:
-            sets.append(np.unique(runs[begin : end - length + 1]))
+            sets.append(sorted_distinct(runs[begin : end - length + 1]))
         elif n:
             short = sequence_hashes(words[begin:end], n)
             sets.append(mix(short + np.uint64(n)))
