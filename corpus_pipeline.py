@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.mixing import WEIGHTS, mix_sources, tree_of_documents
 from tripmart.llm.near_duplicates import near_duplicates
+from tripmart.llm.packing import pack_documents
 from tripmart.llm.quality_rules import keep_good_documents
+from tripmart.llm.secret_scan import example_findings, redact_secrets, train_forest
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -17,15 +21,35 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    groups = near_duplicates(docs)
-    copies = groups.where(~F.col("kept")).select("doc_id").distinct()
+    """Keep one document of each group whose five-word shingles agree to 80 percent or more."""
+    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
+def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace credentials in the texts by a marker; every document stays."""
+    redacted = redact_secrets(docs, train_forest(example_findings(spark)))
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Read each source as often as its share of the mixture asks for; repeats are rows of their own."""
+    return mix_sources(docs, tree_of_documents(), WEIGHTS).select(*docs.columns)
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Place the token pieces of all documents in sequences of 2048 tokens."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 STAGES = [
     ("quality rules", quality),
     ("near duplicates", deduplicate),
+    ("secret scan", hide_secrets),
+    ("mixing", mix),
+    ("packing", pack),
 ]
 
 
