@@ -139,7 +139,10 @@ def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataF
     Null, empty and blank texts fail the least number of words. Repeated rows are judged alike.
     """
     held = docs.select(F.struct("*").alias("row"), F.col("text"))
-    return measure_quality(held).where(passes(rules)).select("row.*")
+    # Spark pushes a filter below the expressions it reads and repeats them there, which for these
+    # nested ones never ends. It does not push one below a row number.
+    judged = measure_quality(held).select("row", passes(rules).alias("good"), F.monotonically_increasing_id().alias("number"))
+    return judged.where(F.col("good") & (F.col("number") >= 0)).select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
