@@ -35,7 +35,7 @@ def _encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
     """Encode texts to little-endian 32-bit ids, remembering words for later texts and tasks.
 
     The tokenizer must treat white space as a border and drop it, so that the ids of a text are
-    those of its words in order.
+    those of its words in order; it must also lower-case, so that fewer words need remembering.
     """
     from tokenizers import Tokenizer
 
@@ -55,7 +55,7 @@ def _encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
         known.update((word, ids[a:b].tobytes()) for word, a, b in zip(words, ends[:-1], ends[1:]))
 
     def encode(texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
+        split = [text.lower().split() for text in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
         new = list({word for words in split for word in words if word not in known})
