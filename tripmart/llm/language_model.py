@@ -29,7 +29,7 @@ LEVEL_BASE = 1.5
 # Pairs seen once say little and would fill most of the filter.
 LEAST_PAIRS = 2
 # Words whose exact counts are broadcast; the counts of all others are joined.
-FREQUENT_WORDS = 1 << 19
+FREQUENT_WORDS = 1 << 18
 # Weight of a pair's estimate: PAIR_WEIGHT * n / (n + PAIR_DOUBT) after a first word seen n times.
 PAIR_WEIGHT = 0.5
 PAIR_DOUBT = 200.0
@@ -201,9 +201,11 @@ def build_filter(words: DataFrame, pairs: DataFrame, segments: int) -> Frequency
 
     rows = words.select("word", "n").mapInArrow(packed, "segment int, pairs binary, n binary").withColumn("least", F.lit(1)).union(
         pairs.withColumn("least", F.lit(least)))
-    parts = dict(rows.groupBy("segment").applyInPandas(fill, "segment int, bits binary").collect())
-    empty = bytes(segment_bits // 8)
-    return FrequencyFilter(b"".join(bytes(parts.get(i, empty)) for i in range(segments)), segments, least)
+    parts = rows.groupBy("segment").applyInPandas(fill, "segment int, bits binary").toArrow()
+    bits = np.zeros((segments, segment_bits // 8), np.uint8)
+    for segment, part in zip(parts["segment"].to_pylist(), parts["bits"]):
+        bits[segment] = np.frombuffer(part.as_buffer(), np.uint8)
+    return FrequencyFilter(bits.tobytes(), segments, least)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -223,8 +225,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     n_tokens, n_words, n_once = words.where(F.col("word") != start).agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
     filled = spark.sparkContext.broadcast(build_filter(words, checkpointed(count_pairs(training, segments)), segments))
-    frequent = words.where(F.col("word") != start).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
-    exact = spark.sparkContext.broadcast((frequent.word.to_numpy(np.int64), frequent.n.to_numpy(np.int64)))
+    frequent = words.where(F.col("word") != start).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
+    exact = spark.sparkContext.broadcast((frequent["word"].to_numpy(), frequent["n"].to_numpy()))
+    del frequent
     # Chance that the next word is new: the share of words seen once, as Good and Turing estimate it.
     unseen = min(max(n_once, 1) / n_tokens, 0.5) if n_tokens else 1.0
     denominator = n_tokens + n_words + 1
