@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import table_folder
 from tripmart import schemas
+from tripmart.__main__ import main
 from tripmart.operators.quality import QualityGateError
 from tripmart.plans import jobs
 from tripmart.plans.sinks import read_star_table, read_typed, write_partitioned, write_star_table
@@ -46,7 +47,8 @@ def test_rerun_discards_a_stopped_attempt(spark, scratch, raw):
 
     report = jobs.restart_star_build(spark, raw, root, fail_on_gate=False).collect()
     assert {r.table_name: r.row_count for r in report} == first
-    assert not any("999" in path or "_temporary" in path for path in _files(root))
+    assert not any(
+        part in path for path in _files(root) for part in ("PU_location_id=999", "part-stale", "_temporary"))
     star = jobs.read_star(spark, root)
     assert star.trips.count() == first["trips"]
     again = jobs.restart_star_build(spark, raw, root, fail_on_gate=False).collect()
@@ -111,3 +113,21 @@ def test_trip_fact_by_pickup_zone_is_sorted_and_pruned(spark, scratch, raw):
     )
     drop_offs = [r[0] for r in spark.read.parquet(zone_file).select("DO_location_id").collect()]
     assert drop_offs == sorted(drop_offs, key=lambda v: (v is not None, v))
+
+
+def test_write_replaces_all_partitions_under_dynamic_overwrite(spark, scratch):
+    path = os.path.join(scratch, "replaced")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for value in ("a", "b"):
+            write_partitioned(spark.createDataFrame([(value, 1)], "part string, n int"), path, ["part"])
+        assert [tuple(r) for r in spark.read.parquet(path).select("part", "n").collect()] == [("b", 1)]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_command_line_reports_a_failed_gate_of_several_periods(spark, scratch):
+    root = os.path.join(scratch, "several")
+    status = main(["build", "--input", table_folder("sf0.001"), "--output", root, "--period", "2018-06", "--period", "2018-07"])
+    assert status == 1
+    assert all(os.path.exists(os.path.join(root, month, "trips", "_SUCCESS")) for month in ("2018-06", "2018-07"))

@@ -49,7 +49,10 @@ def main(argv: list[str] | None = None) -> int:
     if len(periods) > 1:
         report = jobs.backfill_periods(spark, raw, args.output, periods, compat=args.compat)
         report.show(truncate=False)
-        return 0
+        failed = [p.label for p in periods if not jobs.gate_passed(spark, f"{args.output.rstrip('/')}/{p.label}")]
+        if failed:
+            print(f"quality gate failed for {', '.join(failed)}", file=sys.stderr)
+        return int(bool(failed))
     try:
         report = jobs.run_star_build(spark, raw, args.output, periods[0], compat=args.compat)
     except QualityGateError as failure:

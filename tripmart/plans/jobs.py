@@ -144,6 +144,11 @@ def run_star_build(
     return report
 
 
+def gate_passed(spark: SparkSession, root: str) -> bool:
+    """Whether the last build under ``root`` passed every check of its quality gate."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{GATE}").where(~F.col("passed")).isEmpty()
+
+
 def restart_star_build(
     spark: SparkSession,
     raw: RawInputs,

@@ -55,7 +55,7 @@ def write_partitioned(
     if sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
     with _uncoalesced(df.sparkSession):
-        out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
 
 
 def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
