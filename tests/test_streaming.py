@@ -12,9 +12,8 @@ from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import table_folder
 from tripmart import schemas
 from tripmart.operators import analysis
-from tripmart.operators.dimensions import dim_locations, dim_times
-from tripmart.operators.staging import stage_readings
-from tripmart.plans import catalog_sql
+from tripmart.operators.dimensions import dim_locations
+from tripmart.plans import catalog, catalog_sql
 from tripmart.plans.star import build_star
 from tripmart.sources.readers import read_raw_tables
 from tripmart.streaming import jobs as streams
@@ -73,23 +72,50 @@ def test_hourly_demand_stream_counts_late_rows(spark, scratch, small):
     assert_same_rows(result, duckdb_rows(folder, catalog_sql.STREAM_HOURLY_DEMAND_SQL))
 
 
+def test_temperature_fact_stream_keeps_hours_first_seen_after_a_restart(spark, scratch, small):
+    folder, raw, star = small
+    base = os.path.join(scratch, "stream-temperatures")
+    locations = dim_locations(raw.zones, raw.ntas).cache()
+    for first, last in ((0, 2), (2, 5)):
+        _land(os.path.join(folder, "sensor_readings.parquet"), f"{base}/landing", 5, first, last)
+        readings = streams.read_file_stream(spark, f"{base}/landing", schemas.READINGS)
+        streams.start_temperature_fact_stream(
+            readings, locations, f"{base}/out", f"{base}/cp"
+        ).awaitTermination()
+    result = spark.read.schema(schemas.TEMPERATURE_FACT).parquet(f"{base}/out")
+    expected = star.temperatures
+    assert_same_rows(result, (expected.columns, [tuple(r) for r in expected.collect()]))
+
+
+def test_repeated_stream_query_resumes(spark, scratch):
+    landing = os.path.join(scratch, "stream-again")
+    for name in ("taxi_zones", "nta_rows", "taxi_trips", "sensor_readings"):
+        table = pq.read_table(os.path.join(table_folder("sf0.001"), f"{name}.parquet"))
+        os.makedirs(landing, exist_ok=True)
+        pq.write_table(table, os.path.join(landing, f"{name}.parquet"))
+    first = catalog.stream_temperature_fact(spark, landing)
+    files, rows = sorted(first.inputFiles()), first.count()
+    again = catalog.stream_temperature_fact(spark, landing)
+    assert rows > 0 and again.count() == rows
+    assert sorted(again.inputFiles()) == files
+
+
 def test_two_stream_join_equals_batch_panel(spark, scratch, small):
     folder, raw, star = small
     base = os.path.join(scratch, "stream-join")
     trips_landing, readings_landing = f"{base}/trips", f"{base}/readings"
     _land(os.path.join(folder, "taxi_trips.parquet"), trips_landing, 3)
-    _land(os.path.join(folder, "sensor_readings.parquet"), readings_landing, 3)
-    readings = stage_readings(raw.readings)
-    times = dim_times(readings).cache()
     locations = dim_locations(raw.zones, raw.ntas).cache()
-    streams.start_demand_temperature_stream(
-        streams.read_file_stream(spark, trips_landing, schemas.TRIPS),
-        streams.read_file_stream(spark, readings_landing, schemas.READINGS),
-        times,
-        locations,
-        f"{base}/out",
-        f"{base}/cp",
-    ).awaitTermination()
+    # All trips come before most readings, so drop-off hours are only observed after a restart.
+    for first, last in ((0, 1), (1, 3)):
+        _land(os.path.join(folder, "sensor_readings.parquet"), readings_landing, 3, first, last)
+        streams.start_demand_temperature_stream(
+            streams.read_file_stream(spark, trips_landing, schemas.TRIPS),
+            streams.read_file_stream(spark, readings_landing, schemas.READINGS),
+            locations,
+            f"{base}/out",
+            f"{base}/cp",
+        ).awaitTermination()
     result = streams.read_demand_temperature(spark, f"{base}/out")
     expected = analysis.demand_temperature_panel(star.temperatures, star.trips)
     assert_same_rows(result, (expected.columns, [tuple(r) for r in expected.collect()]))

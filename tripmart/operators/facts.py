@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.keys import hour_key
 from tripmart.operators.dimensions import time_key_of_reading
 from tripmart.operators.joins import broadcast_if_small, broadcast_times, time_keys
+from tripmart.operators.staging import filter_period, valid_hour
 from tripmart.schemas import TEMPERATURE_FACT, TRIP_FACT
 from tripmart.settings import JULY_2018, Period
 
@@ -120,6 +121,17 @@ def keyed_readings(staged_readings: DataFrame, times: DataFrame, period: Period)
     return kept.withColumn("time_id", known_key("time_id"))
 
 
+def readings_by_own_hour(staged_readings: DataFrame, period: Period) -> DataFrame:
+    """Staged readings of the period with their hour key, judged by their own date and hour.
+
+    Every such reading puts its hour into the time dimension, so these are the rows that
+    ``keyed_readings`` keeps once the dimension is complete. Streams use this form, because the
+    dimension of data still arriving is not known yet.
+    """
+    kept = filter_period(staged_readings, period).where(valid_hour("hour"))
+    return kept.withColumn("time_id", time_key_of_reading()).withColumn("time_id", known_key("time_id"))
+
+
 def fact_temperatures(
     staged_readings: DataFrame,
     times: DataFrame,

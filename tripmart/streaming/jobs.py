@@ -1,8 +1,8 @@
 """Structured Streaming versions of the star build and of hourly demand.
 
-Sources are folders of Parquet files read in arrival order (``maxFilesPerTrigger``). The
-dimensions are built in batch and held fixed: each micro-batch is keyed against them with the
-same stream-static joins as the batch facts, so the final output equals the batch result.
+Sources are folders of Parquet files read in arrival order (``maxFilesPerTrigger``). Lookups are
+built in batch and held fixed; a streamed reading counts by its own date and hour, so readings of
+hours never seen before are kept. The final output equals the batch result.
 
 Exactly-once: every query keeps its progress in a checkpoint folder. The fact streams append
 to file sinks whose commit log makes a replayed batch invisible twice; the aggregating streams
@@ -19,7 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmart.functions.missing import is_valid_number
-from tripmart.operators.facts import fact_temperatures, fact_trips
+from tripmart.operators.dimensions import period_hours
+from tripmart.operators.facts import (
+    TEMPERATURE_FACT_COLUMNS,
+    fact_trips,
+    location_pairs,
+    readings_by_own_hour,
+)
+from tripmart.operators.joins import broadcast_times
 from tripmart.operators.staging import stage_readings, stage_trips
 from tripmart.settings import JULY_2018, Period
 from tripmart.sources.readers import bind_by_position
@@ -74,7 +81,6 @@ def start_trip_fact_stream(
 
 def start_temperature_fact_stream(
     readings_stream: DataFrame,
-    times: DataFrame,
     locations: DataFrame,
     output: str,
     checkpoint: str,
@@ -82,7 +88,8 @@ def start_temperature_fact_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append each arriving reading, keyed and fanned out as in the batch fact, to ``output``."""
-    fact = fact_temperatures(stage_readings(readings_stream), times, locations, period)
+    readings = readings_by_own_hour(stage_readings(readings_stream), period)
+    fact = readings.join(location_pairs(locations), "nta_code").select(*TEMPERATURE_FACT_COLUMNS)
     writer = (
         fact.writeStream.format("parquet")
         .outputMode("append")
@@ -126,38 +133,41 @@ def start_hourly_demand_stream(
 def start_demand_temperature_stream(
     trips_stream: DataFrame,
     readings_stream: DataFrame,
-    times: DataFrame,
     locations: DataFrame,
     output: str,
     checkpoint: str,
     period: Period = JULY_2018,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Pickups and temperature sums per location-hour from two streams, in either arrival order.
+    """Running totals of two streams, in either arrival order, for ``read_demand_temperature``.
 
-    Both streams are reduced to one shape (pickups, temperature sum, valid readings) and
-    aggregated together, so a location-hour's row is complete once both sides have arrived.
+    Both streams are reduced to one shape and aggregated together. A trip counts only if some
+    reading, perhaps one still to come, is of its drop-off hour. Trips are therefore totalled per
+    pickup hour, zone and drop-off hour, and readings per hour and zone with no drop-off hour.
+    Readings without a zone stay as rows too, because they also prove that their hour was observed.
     """
-    pickups = fact_trips(stage_trips(trips_stream), times, period).where(
-        F.col("PU_location_id").isNotNull()
-    ).select(
+    hours = period_hours(trips_stream.sparkSession, period)
+    trips = fact_trips(stage_trips(trips_stream), hours, period)
+    pickups = trips.where(F.col("PU_location_id").isNotNull()).select(
         F.col("PU_date_id").alias("time_id"),
         F.col("PU_location_id").alias("location_id"),
+        F.col("DO_date_id").alias("dropoff_time_id"),
         F.lit(1).cast("long").alias("trips"),
         F.lit(0.0).alias("temp_sum"),
         F.lit(0).cast("long").alias("temp_n"),
     )
-    valid = is_valid_number("air_temp")
-    temperatures = fact_temperatures(
-        stage_readings(readings_stream), times, locations, period
-    ).select(
+    pairs = location_pairs(locations).withColumn("has_zone", F.lit(True))
+    readings = readings_by_own_hour(stage_readings(readings_stream), period)
+    valid = F.col("has_zone").isNotNull() & is_valid_number("air_temp")
+    temperatures = readings.join(pairs, "nta_code", "left").select(
         "time_id",
         "location_id",
+        F.lit(None).cast("long").alias("dropoff_time_id"),
         F.lit(0).cast("long").alias("trips"),
         F.when(valid, F.col("air_temp")).otherwise(F.lit(0.0)).alias("temp_sum"),
         F.when(valid, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("temp_n"),
     )
-    totals = pickups.unionByName(temperatures).groupBy("time_id", "location_id").agg(
+    totals = pickups.unionByName(temperatures).groupBy("time_id", "location_id", "dropoff_time_id").agg(
         F.sum("trips").alias("trips"),
         F.sum("temp_sum").alias("temp_sum"),
         F.sum("temp_n").alias("temp_n"),
@@ -170,12 +180,23 @@ def start_demand_temperature_stream(
     return _run(writer, available_now)
 
 
-def read_demand_temperature(spark: SparkSession, output: str) -> DataFrame:
-    """Final location-hours of the joined stream that have a valid temperature."""
+def read_demand_temperature(
+    spark: SparkSession, output: str, period: Period = JULY_2018
+) -> DataFrame:
+    """Location-hours with a valid temperature, and their pickups whose drop-off hour was observed."""
     totals = spark.read.parquet(output)
-    return totals.where(F.col("temp_n") > 0).select(
+    of_readings = F.col("dropoff_time_id").isNull()
+    observed = totals.where(of_readings).select(F.col("time_id").alias("dropoff_time_id")).distinct()
+    trips = (
+        totals.where(~of_readings)
+        .join(broadcast_times(observed, period), "dropoff_time_id", "left_semi")
+        .groupBy("time_id", "location_id")
+        .agg(F.sum("trips").alias("trips"))
+    )
+    temperatures = totals.where(of_readings & (F.col("temp_n") > 0))
+    return temperatures.drop("trips").join(trips, ["time_id", "location_id"], "left").select(
         "time_id",
         "location_id",
         (F.col("temp_sum") / F.col("temp_n")).alias("avg_temp"),
-        F.col("trips").cast("long").alias("trips"),
+        F.coalesce("trips", F.lit(0)).cast("long").alias("trips"),
     )
