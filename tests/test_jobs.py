@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +13,15 @@ from tripmart import schemas
 from tripmart.__main__ import main
 from tripmart.operators.quality import QualityGateError
 from tripmart.plans import jobs
-from tripmart.plans.sinks import read_star_table, read_typed, write_partitioned, write_star_table
+from tripmart.plans.sinks import (
+    read_star_partition,
+    read_star_table,
+    read_typed,
+    write_partitioned,
+    write_star_table,
+)
 from tripmart.plans.star import build_star
-from tripmart.settings import Period
+from tripmart.settings import Period, shared_folder
 from tripmart.sources.readers import read_raw_tables
 
 
@@ -80,6 +87,32 @@ def test_backfill_writes_one_folder_per_period(spark, scratch, raw):
     assert before == after
 
 
+def test_backfill_reads_one_month_per_build(spark, raw):
+    by_month = jobs._inputs_by_month(spark, raw)
+    july = jobs._inputs_of(by_month, Period.month(2018, 7), compat=False)
+    folders = {os.path.basename(os.path.dirname(path)) for path in july.readings.inputFiles()}
+    assert folders >= {"input_month=201807"}
+    plan = july.readings._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(input_month" in plan
+    assert july.readings.columns == raw.readings.columns and july.trips.columns == raw.trips.columns
+
+
+def test_one_pickup_zone_is_read_from_its_own_folder(spark, scratch):
+    root = os.path.join(scratch, "one-zone")
+    rows = [(1, 2018070100, 2018070100, 1, 1.0, zone, 5, 1) + (1.0,) * 7 for zone in (87, 87, 88)]
+    write_star_table(spark.createDataFrame(rows, schemas.TRIP_FACT), root, "trips")
+    zone = read_star_partition(spark, root, "trips", 87)
+    assert sorted(map(tuple, zone.collect())) == rows[:2]
+    assert all("PU_location_id=87" in path for path in zone.inputFiles())
+    assert read_star_partition(spark, root, "trips", 99).collect() == []
+
+
+def test_jobs_need_a_shared_folder():
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda name, default=None: default))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
 def test_sink_round_trip_keeps_null_and_slashed_partition_values(spark, scratch):
     rows = [
         (1, "Queens", "Q1", "Corona", "N/A"),

@@ -37,6 +37,8 @@ READ_QUERIES = {
     "demand_temperature_regression": catalog_sql.DEMAND_TEMPERATURE_REGRESSION_SQL,
     "demand_by_weekday_hour": catalog_sql.DEMAND_BY_WEEKDAY_HOUR_SQL,
     "demand_lift_in_hot_hours": catalog_sql.DEMAND_LIFT_IN_HOT_HOURS_SQL,
+    "weekly_demand_temperature_elasticity": catalog_sql.WEEKLY_DEMAND_TEMPERATURE_ELASTICITY_SQL,
+    "backfill_reconciliation": catalog_sql.BACKFILL_RECONCILIATION_SQL,
     "daily_demand_and_temperature": catalog_sql.DAILY_DEMAND_AND_TEMPERATURE_SQL,
     "revenue_by_pickup_zone": catalog_sql.REVENUE_BY_PICKUP_ZONE_SQL,
     "od_trip_counts": catalog_sql.OD_TRIP_COUNTS_SQL,

@@ -8,9 +8,12 @@ from __future__ import annotations
 import pytest
 
 from tripmart import schemas
+from tripmart.operators import analysis, diagnostics
 from tripmart.operators.quality import quality_gate
+from tripmart.operators.staging import stage_trips
+from tripmart.plans import jobs
 from tripmart.plans.star import build_star
-from tripmart.settings import JULY_2018
+from tripmart.settings import JULY_2018, Period
 from tripmart.sources.readers import RawInputs
 
 ZONES = [
@@ -129,6 +132,51 @@ def test_trip_fact_compat_ignores_year_and_wraps_month(raw):
     ]
 
 
+def test_trips_over_the_month_end_are_recovered(spark, scratch, raw):
+    periods = [Period.month(2018, month) for month in (6, 7)]
+    for _ in range(2):  # a rerun replaces the recovered trips
+        report = jobs.backfill_reconciliation(spark, raw, f"{scratch}/month-ends", periods).collect()
+    assert sorted(map(tuple, report)) == [("2018-06", 0, 0, 0), ("2018-07", 2, 1, 1)]
+    found = spark.read.parquet(f"{scratch}/month-ends/crossing_trips")
+    assert found.columns == schemas.TRIP_FACT.fieldNames()
+    assert [(r.PU_date_id, r.DO_date_id, r.PU_location_id) for r in found.collect()] == [
+        (2018073123, 2018080100, 3)
+    ]
+
+
+def test_weekly_elasticity_by_hand(spark):
+    panel = spark.createDataFrame([
+        (2018070100, 1, 70.0, 1), (2018070723, 1, 80.0, 3),  # Sunday to Saturday: 0.2 a degree, mean 2
+        (2018070800, 1, 75.0, 4),  # one location-hour alone
+        (2018070100, 2, 70.0, 2), (2018070101, 2, 71.0, 2), (2018070102, 2, float("inf"), 9),
+        (2018070100, 3, 70.0, 0), (2018070101, 3, 71.0, 0),
+    ], "time_id long, location_id int, avg_temp double, trips long")
+    rows = analysis.weekly_demand_temperature_elasticity(panel).collect()
+    found = {(r.location_id, r.week_start.day): (r.location_hours, r.mean_trips, r.change_per_degree) for r in rows}
+    assert found == {
+        (1, 1): (2, 2.0, pytest.approx(0.1)), (1, 8): (1, 4.0, None),
+        (2, 1): (2, 2.0, pytest.approx(0.0)), (3, 1): (2, 0.0, None),
+    }
+
+
+def test_analyses_by_hand(raw):
+    star = build_star(raw)
+    panel = analysis.demand_temperature_panel(star.temperatures, star.trips).collect()
+    assert sorted((r.time_id, r.location_id, r.avg_temp, r.trips) for r in panel) == [
+        (2018070100, 3, 70.0, 0), (2018070413, 56, 80.0, 1), (2018070413, 57, 80.0, 0), (2018073123, 170, 75.0, 0),
+    ]
+    revenue = analysis.revenue_by_pickup_zone(star.trips).collect()
+    assert sorted((r.PU_location_id, r.trips, float(r.fare), float(r.tips), float(r.total)) for r in revenue) == [
+        (56, 1, 7.0, 1.0, 9.3), (265, 1, 7.0, 1.0, 9.3),
+    ]
+    pairs = analysis.od_trip_counts(star.trips).collect()
+    assert sorted(map(tuple, pairs)) == [(56, 170, 1, 1.5), (265, 51, 1, 1.5)]
+    reasons = diagnostics.trip_drop_reasons(stage_trips(raw.trips), star.times).collect()
+    assert dict(map(tuple, reasons)) == {
+        "kept": 2, "unparsed_time": 2, "pickup_hour_not_in_times": 1, "dropoff_hour_not_in_times": 2,
+    }
+
+
 def test_quality_gate_fails_on_both_checks(raw):
     star = build_star(raw)
     report = {(r.check_name, r.table_name): r for r in quality_gate(star.tables(), JULY_2018).collect()}

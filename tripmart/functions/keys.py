@@ -45,6 +45,20 @@ def key_hour(key: Column) -> Column:
     return (key % 100).cast("int")
 
 
+def month_of(ts: Column | str) -> Column:
+    """Calendar month of a time as the number yyyyMM."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.year(ts) * 100 + F.month(ts)
+
+
+def months_between_keys(first: str, second: str) -> Column:
+    """Calendar months from the hour key ``first`` to ``second``: 0 within one month."""
+    first_month, second_month = (
+        key_year(F.col(key)) * 12 + key_month(F.col(key)) for key in (first, second)
+    )
+    return second_month - first_month
+
+
 def key_date(key: Column) -> Column:
     """Calendar date of an hour key; NULL, never an error, for a key that is no real hour.
 

@@ -270,6 +270,32 @@ def sensor_hour_coverage(period_readings: DataFrame, period: Period = JULY_2018)
     )
 
 
+def weekly_demand_temperature_elasticity(panel: DataFrame) -> DataFrame:
+    """Per zone and week (Sunday to Saturday): relative change in pickups per degree.
+
+    The slope of the least-squares line of pickups on temperature, divided by the mean pickups:
+    0.02 means 2 percent more pickups per degree. It is NULL when the temperature is constant, a
+    single location-hour included, or when there are no pickups. Infinite temperatures are left out.
+    """
+    date = key_date(F.col("time_id"))
+    rows = panel.where(F.abs("avg_temp") != F.lit(float("inf"))).withColumn(
+        "week_start", F.date_sub(date, F.dayofweek(date) - 1)
+    )
+    weeks = rows.groupBy("location_id", "week_start").agg(
+        F.count(F.lit(1)).alias("location_hours"),
+        F.avg("trips").alias("mean_trips"),
+        (F.max("avg_temp") - F.min("avg_temp")).alias("spread"),
+        (F.covar_pop("avg_temp", "trips")).alias("covariance"),
+        F.var_pop("avg_temp").alias("variance"),
+    )
+    measurable = (F.col("spread") >= 1e-9) & (F.col("mean_trips") > 0)
+    change = F.try_divide(F.try_divide("covariance", "variance"), F.col("mean_trips"))
+    return weeks.select(
+        "location_id", "week_start", "location_hours", "mean_trips",
+        F.when(measurable, change).alias("change_per_degree"),
+    )
+
+
 def demand_lift_in_hot_hours(panel: DataFrame, threshold: float = 85.0) -> DataFrame:
     """Per zone: mean pickups per location-hour at or above ``threshold`` degrees versus below.
 

@@ -9,6 +9,8 @@ whole builds, streams) put their output under the session's shared folder
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,14 @@ from tripmart.operators import (
 )
 from tripmart.operators.facts import keyed_readings
 from tripmart.plans import jobs, star
-from tripmart.plans.sinks import read_star_table, read_typed, write_partitioned, write_star_table
+from tripmart.plans.sinks import (
+    is_committed,
+    read_star_partition,
+    read_star_table,
+    read_typed,
+    write_partitioned,
+    write_star_table,
+)
 from tripmart.settings import JULY_2018, Period, run_folder, work_folder
 from tripmart.sources import readers
 from tripmart.streaming import jobs as streams
@@ -41,7 +50,7 @@ def _raw(spark: SparkSession, data_dir: str) -> readers.RawInputs:
     return readers.read_raw_tables(spark, data_dir)
 
 
-def _star(spark: SparkSession, data_dir: str, compat: bool = False) -> star.Star:
+def _star(spark: SparkSession, data_dir: str, compat: bool = False) -> star.PlannedStar:
     return star.build_star(_raw(spark, data_dir), JULY_2018, compat=compat)
 
 
@@ -169,6 +178,10 @@ def demand_temperature_regression(spark: SparkSession, data_dir: str) -> DataFra
     return analysis.demand_temperature_regression(_panel(spark, data_dir))
 
 
+def weekly_demand_temperature_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.weekly_demand_temperature_elasticity(_panel(spark, data_dir))
+
+
 def demand_lift_in_hot_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, pickups per location-hour in hours of 85 degrees or more versus the others."""
     return analysis.demand_lift_in_hot_hours(_panel(spark, data_dir), 85.0)
@@ -221,7 +234,10 @@ def approx_distinct_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.demand_forecast_model(spark, _panel(spark, data_dir), JULY_2018)
+    """Scores of the demand model; the panel is written once and every training pass reads that."""
+    path = run_folder(spark, "demand_forecast_model") + "/panel"
+    _panel(spark, data_dir).write.parquet(path)
+    return modeling.demand_forecast_model(spark, spark.read.parquet(path), JULY_2018)
 
 
 # --- accounting and integrity -------------------------------------------------------------
@@ -372,9 +388,14 @@ def sink_trips_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_for_pickup_zone(spark: SparkSession, data_dir: str, zone: int = 87) -> DataFrame:
-    """Rows of one pickup zone from the written trip fact; only that zone's folders are read."""
-    written = _sink(spark, data_dir, "trips_for_pickup_zone", "trips", fact_trips(spark, data_dir))
-    return written.where(F.col("PU_location_id") == zone)
+    """Rows of one pickup zone from the trip fact that ``sink_trips`` wrote, or writes now.
+
+    Only that zone's folders are listed and read.
+    """
+    root = work_folder(spark, "sink_trips", data_dir)
+    if not is_committed(spark, f"{root}/trips"):
+        sink_trips(spark, data_dir)
+    return read_star_partition(spark, root, "trips", zone)
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,20 +421,25 @@ def backfill_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.backfill_periods(spark, _raw(spark, data_dir), root, periods)
 
 
+def backfill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_folder(spark, "backfill_reconciliation", data_dir)
+    periods = [Period.month(2018, 6), Period.month(2018, 7), Period.month(2018, 8)]
+    return jobs.backfill_reconciliation(spark, _raw(spark, data_dir), root, periods)
+
+
 # --- streams ------------------------------------------------------------------------------
 
 
-def _fixed_dimensions(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Build the two dimensions in batch, write them and read them back for the streams."""
-    raw = _raw(spark, data_dir)
-    write_star_table(dimensions.dim_times(staging.stage_readings(raw.readings), JULY_2018), folder, "times")
-    write_star_table(dimensions.dim_locations(raw.zones, raw.ntas), folder, "locations")
-    return read_star_table(spark, folder, "times"), read_star_table(spark, folder, "locations")
+def _kept_lookup(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The lookup that a stream's first run wrote below ``folder``; later runs keep using it."""
+    if not is_committed(spark, f"{folder}/{name}"):
+        write_star_table(build(), folder, name)
+    return read_star_table(spark, folder, name)
 
 
 def stream_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream_trip_fact")
-    times, _ = _fixed_dimensions(spark, data_dir, f"{folder}/dims")
+    folder = work_folder(spark, "stream_trip_fact", data_dir)
+    times = _kept_lookup(spark, folder, "times", lambda: dim_times(spark, data_dir))
     trips = streams.read_file_stream(spark, data_dir, schemas.TRIPS, "taxi_trips.parquet")
     streams.start_trip_fact_stream(
         trips, times, f"{folder}/out", f"{folder}/checkpoint"
@@ -422,19 +448,19 @@ def stream_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_temperature_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream_temperature_fact")
-    times, locations = _fixed_dimensions(spark, data_dir, f"{folder}/dims")
+    folder = work_folder(spark, "stream_temperature_fact", data_dir)
+    locations = _kept_lookup(spark, folder, "locations", lambda: dim_locations(spark, data_dir))
     readings = streams.read_file_stream(
         spark, data_dir, schemas.READINGS, "sensor_readings.parquet"
     )
     streams.start_temperature_fact_stream(
-        readings, times, locations, f"{folder}/out", f"{folder}/checkpoint"
+        readings, locations, f"{folder}/out", f"{folder}/checkpoint"
     ).awaitTermination()
     return read_typed(spark, f"{folder}/out", schemas.TEMPERATURE_FACT)
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream_hourly_demand")
+    folder = work_folder(spark, "stream_hourly_demand", data_dir)
     trips = streams.read_file_stream(spark, data_dir, schemas.TRIPS, "taxi_trips.parquet")
     streams.start_hourly_demand_stream(
         trips, f"{folder}/out", f"{folder}/checkpoint"
@@ -443,13 +469,13 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_demand_temperature_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream_demand_temperature_join")
-    times, locations = _fixed_dimensions(spark, data_dir, f"{folder}/dims")
+    folder = work_folder(spark, "stream_demand_temperature_join", data_dir)
+    locations = _kept_lookup(spark, folder, "locations", lambda: dim_locations(spark, data_dir))
     trips = streams.read_file_stream(spark, data_dir, schemas.TRIPS, "taxi_trips.parquet")
     readings = streams.read_file_stream(
         spark, data_dir, schemas.READINGS, "sensor_readings.parquet"
     )
     streams.start_demand_temperature_stream(
-        trips, readings, times, locations, f"{folder}/out", f"{folder}/checkpoint"
+        trips, readings, locations, f"{folder}/out", f"{folder}/checkpoint"
     ).awaitTermination()
     return streams.read_demand_temperature(spark, f"{folder}/out")

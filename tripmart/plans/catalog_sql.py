@@ -236,6 +236,19 @@ DEMAND_LIFT_IN_HOT_HOURS_SQL = _with(
        END AS lift
     FROM panel GROUP BY 1"""
 )
+WEEKLY_DEMAND_TEMPERATURE_ELASTICITY_SQL = _with(
+    """, weekly AS (
+      SELECT location_id, avg_temp, trips,
+             date_trunc('week', make_date(CAST(time_id // 1000000 AS INTEGER),
+               CAST(time_id // 10000 % 100 AS INTEGER), CAST(time_id // 100 % 100 AS INTEGER)) + INTERVAL 1 DAY)
+               - INTERVAL 1 DAY AS week_start
+      FROM panel WHERE NOT isinf(avg_temp))
+    SELECT location_id, CAST(week_start AS DATE) AS week_start, count(*) AS location_hours,
+           avg(trips) AS mean_trips,
+           CASE WHEN max(avg_temp) - min(avg_temp) >= 1e-9 AND sum(trips) > 0
+                THEN regr_slope(trips, avg_temp) / avg(trips) END AS change_per_degree
+    FROM weekly GROUP BY 1, 2"""
+)
 DEMAND_BY_WEEKDAY_HOUR_SQL = _with(
     """SELECT t.weekday, t.hour,
        CAST(sum((SELECT count(*) FROM fact_trips f WHERE f.PU_date_id = t.time_id)) AS BIGINT)
@@ -467,6 +480,20 @@ RESTART_STAR_BUILD_SQL = BUILD_STAR_SCHEMA_SQL
 
 # Backfill of June, July and August 2018: a time_id belongs to exactly one month, so a trip counts
 # for a month only when both of its hours are in that month's dimension.
+BACKFILL_RECONCILIATION_SQL = _with(
+    """, br_months AS (
+      SELECT * FROM (VALUES ('2018-06', DATE '2018-06-01'), ('2018-07', DATE '2018-07-01'),
+                            ('2018-08', DATE '2018-08-01')) p(period, first_day)),
+    br_hours AS (SELECT DISTINCT time_id FROM reading_keys WHERE time_id IS NOT NULL),
+    br_trips AS (
+      SELECT date_trunc('month', PU_date) AS pu_month, date_trunc('month', DO_date) AS do_month,
+             pu_key IN (SELECT time_id FROM br_hours) AND do_key IN (SELECT time_id FROM br_hours) AS known
+      FROM trip_keys WHERE PU_date IS NOT NULL AND DO_date IS NOT NULL)
+    SELECT period, count(*) FILTER (WHERE known AND do_month = first_day) AS kept_trips,
+           count(*) FILTER (WHERE do_month = first_day + INTERVAL 1 MONTH) AS crossing_trips,
+           count(*) FILTER (WHERE known AND do_month = first_day + INTERVAL 1 MONTH) AS recoverable_trips
+    FROM br_months LEFT JOIN br_trips ON pu_month = first_day GROUP BY 1"""
+)
 BACKFILL_PERIODS_SQL = _with(
     """, bf_periods AS (SELECT * FROM (VALUES ('2018-06'), ('2018-07'), ('2018-08')) p(period)),
     bf_times AS (

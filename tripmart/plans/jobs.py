@@ -21,11 +21,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.keys import month_of, months_between_keys
+from tripmart.functions.parsing import parse_date, parse_date_time
 from tripmart.operators.diagnostics import unparsed_trip_rows
 from tripmart.operators.dimensions import dim_locations, dim_times
 from tripmart.operators.facts import (
@@ -33,13 +36,15 @@ from tripmart.operators.facts import (
     fact_temperatures_compat,
     fact_trips,
     fact_trips_compat,
+    trip_hour_keys,
 )
+from tripmart.operators.joins import broadcast_if_small, time_keys
 from tripmart.operators.quality import QualityGateError, gate_from_stats, table_stats
 from tripmart.operators.staging import stage_readings, stage_trips
 from tripmart.plans.sinks import is_committed, path_exists, read_star_table, write_star_table
 from tripmart.plans.star import Star
-from tripmart.schemas import STAR_TABLES
-from tripmart.settings import JULY_2018, Period
+from tripmart.schemas import STAR_TABLES, TRIP_FACT
+from tripmart.settings import JULY_2018, Period, run_folder
 from tripmart.sources.readers import RawInputs
 
 MANIFEST = "_run"
@@ -168,6 +173,105 @@ def restart_star_build(
     )
 
 
+def _inputs_by_month(spark: SparkSession, raw: RawInputs) -> RawInputs:
+    """Raw trips and readings kept in the shared folder, in one partition per ``input_month``.
+
+    The month is yyyyMM of the pickup or of the reading. It is NULL for trips with a time that does
+    not parse, which every build reports. Readings without a date belong to no period.
+    """
+    folder = run_folder(spark, "inputs_by_month")
+    trip_dates = {"pickup": parse_date_time("PU_date"), "dropoff": parse_date_time("DO_date")}
+    trips = raw.trips.withColumns(trip_dates).withColumn(
+        "input_month", F.when(F.col("dropoff").isNotNull(), month_of("pickup"))
+    ).drop("pickup", "dropoff")
+    readings = raw.readings.withColumn("input_month", month_of(parse_date("date")))
+    readings = readings.where(F.col("input_month").isNotNull())
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.partitionBy("input_month").parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    return replace(raw, trips=stored(trips, "trips"), readings=stored(readings, "readings"))
+
+
+def _inputs_of(by_month: RawInputs, period: Period, compat: bool) -> RawInputs:
+    """The inputs that a build of ``period`` can use; the legacy lookups take that month of any year."""
+    month = F.col("input_month")
+    if compat:
+        wanted = month % 100 == period.start.month
+    else:
+        last = period.end - timedelta(microseconds=1)
+        wanted = month.between(
+            period.start.year * 100 + period.start.month, last.year * 100 + last.month
+        )
+    return replace(
+        by_month,
+        trips=by_month.trips.where(wanted | month.isNull()).drop("input_month"),
+        readings=by_month.readings.where(wanted).drop("input_month"),
+    )
+
+
+def backfill_reconciliation(
+    spark: SparkSession, raw: RawInputs, output_root: str, periods: Iterable[Period]
+) -> DataFrame:
+    """What monthly builds drop at month ends: trips that start in one month and end in the next.
+
+    One row per period: ``kept_trips`` of its monthly build, ``crossing_trips`` into the next
+    month, and how many of these are ``recoverable_trips`` because both their hours have readings.
+    The recoverable trips are written as trip fact rows under ``output_root/crossing_trips``,
+    replacing those of an earlier run; folders of monthly builds are not touched.
+
+    Trips are first counted per pair of hours and these counts are kept, so that only they meet
+    the lookups and no condition on a month repeats the text parse of every trip.
+    """
+    periods = list(periods)
+    span = Period(
+        min(period.start for period in periods), max(period.next_month().end for period in periods)
+    )
+    times = dim_times(stage_readings(raw.readings), span)
+    keyed = trip_hour_keys(stage_trips(raw.trips))
+    path = run_folder(spark, "backfill_reconciliation") + "/hour_pairs"
+    keyed.groupBy("PU_date_id", "DO_date_id").agg(F.count(F.lit(1)).alias("trips")).write.parquet(path)
+
+    labels = [period.start.year * 100 + period.start.month for period in periods]
+    known = time_keys(times, span)
+    pickup = known.select(F.col("time_id").alias("PU_date_id"), F.lit(True).alias("pickup_known"))
+    dropoff = known.select(F.col("time_id").alias("DO_date_id"), F.lit(True).alias("dropoff_known"))
+    months = months_between_keys("PU_date_id", "DO_date_id")
+    pairs = (
+        spark.read.parquet(path)
+        .withColumn("month", (F.col("PU_date_id") / 10_000).cast("int"))
+        .where(F.col("month").isin(labels))
+        .join(pickup, "PU_date_id", "left")
+        .join(dropoff, "DO_date_id", "left")
+        .withColumn("known", F.col("pickup_known").isNotNull() & F.col("dropoff_known").isNotNull())
+        .withColumns({"stays": months == 0, "crosses": months == 1})
+    )
+
+    recoverable = broadcast_if_small(
+        pairs.where("crosses AND known").select("PU_date_id", "DO_date_id")
+    ).alias("pair")
+    trip = keyed.alias("trip")
+    same_hours = [F.col(f"trip.{key}").eqNullSafe(F.col(f"pair.{key}")) for key in ("PU_date_id", "DO_date_id")]
+    trip.join(recoverable, same_hours, "left_semi").select(*TRIP_FACT.fieldNames()).write.mode(
+        "overwrite"
+    ).parquet(f"{output_root.rstrip('/')}/crossing_trips")
+
+    counts = pairs.groupBy("month").agg(
+        F.sum(F.expr("IF(stays AND known, trips, 0)")).alias("kept_trips"),
+        F.sum(F.expr("IF(crosses, trips, 0)")).alias("crossing_trips"),
+        F.sum(F.expr("IF(crosses AND known, trips, 0)")).alias("recoverable_trips"),
+    )
+    listed = spark.createDataFrame(
+        [(period.label, label) for period, label in zip(periods, labels)], "period string, month int"
+    )
+    return listed.join(counts, "month", "left").select(
+        "period",
+        *[F.coalesce(name, F.lit(0)).cast("long").alias(name)
+          for name in ("kept_trips", "crossing_trips", "recoverable_trips")],
+    )
+
+
 def backfill_periods(
     spark: SparkSession,
     raw: RawInputs,
@@ -178,13 +282,16 @@ def backfill_periods(
     """Build the star once per period under ``output_root/yyyy-MM``; one report row per table.
 
     Each period has its own folder, so rerunning one period replaces only that folder. The
-    loop runs over the (few) periods on the driver; each iteration is a distributed job.
+    loop runs over the (few) periods on the driver; each iteration is a distributed job. The raw
+    inputs are first written by month, so that each build scans its own months only.
     """
+    periods = list(periods)
+    by_month = _inputs_by_month(spark, raw)
     reports = []
     for period in periods:
         report = run_star_build(
-            spark, raw, f"{output_root.rstrip('/')}/{period.label}", period=period,
-            compat=compat, fail_on_gate=False,
+            spark, _inputs_of(by_month, period, compat), f"{output_root.rstrip('/')}/{period.label}",
+            period=period, compat=compat, fail_on_gate=False,
         )
         reports.append(
             report.select(F.lit(period.label).alias("period"), "table_name", "row_count")

@@ -80,6 +80,19 @@ def read_star_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_typed(spark, f"{root.rstrip('/')}/{name}", schema)
 
 
+def read_star_partition(spark: SparkSession, root: str, name: str, value: int | str) -> DataFrame:
+    """Rows of one value of the table's first partition column; only its folder is listed.
+
+    A value that was never written has no rows.
+    """
+    schema, partition_by = STAR_LAYOUT[name]
+    table = f"{root.rstrip('/')}/{name}"
+    path = f"{table}/{partition_by[0]}={value}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(path).select(*schema.fieldNames())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its Hadoop file system (local, HDFS, object stores)."""
     jvm = spark.sparkContext._jvm

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from tripmart.operators.facts import (
     fact_trips_compat,
 )
 from tripmart.operators.staging import stage_readings, stage_trips
+from tripmart.schemas import STAR_TABLES
 from tripmart.settings import JULY_2018, Period
 from tripmart.sources.readers import RawInputs
 
@@ -36,27 +38,51 @@ class Star:
         }
 
 
+@dataclass(frozen=True)
+class PlannedStar:
+    """The four star tables over raw inputs, each planned when it is first asked for.
+
+    Planning the temperature fact counts the lookups; whoever needs only trips starts no such job.
+    """
+
+    raw: RawInputs
+    period: Period = JULY_2018
+    compat: bool = False
+    match_borough: bool = False
+
+    @cached_property
+    def times(self) -> DataFrame:
+        return dim_times(stage_readings(self.raw.readings), self.period)
+
+    @cached_property
+    def locations(self) -> DataFrame:
+        return dim_locations(self.raw.zones, self.raw.ntas, match_borough=self.match_borough)
+
+    @cached_property
+    def trips(self) -> DataFrame:
+        fact = fact_trips_compat if self.compat else fact_trips
+        return fact(stage_trips(self.raw.trips), self.times, self.period)
+
+    @cached_property
+    def temperatures(self) -> DataFrame:
+        fact = fact_temperatures_compat if self.compat else fact_temperatures
+        return fact(stage_readings(self.raw.readings), self.times, self.locations, self.period)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in STAR_TABLES}
+
+
 def build_star(
     raw: RawInputs,
     period: Period = JULY_2018,
     compat: bool = False,
     match_borough: bool = False,
-) -> Star:
-    """Stage the raw inputs and build both dimensions and both facts as lazy plans."""
-    readings = stage_readings(raw.readings)
-    trips = stage_trips(raw.trips)
-    times = dim_times(readings, period)
-    locations = dim_locations(raw.zones, raw.ntas, match_borough=match_borough)
-    if compat:
-        trip_fact = fact_trips_compat(trips, times, period)
-        temperature_fact = fact_temperatures_compat(readings, times, locations, period)
-    else:
-        trip_fact = fact_trips(trips, times, period)
-        temperature_fact = fact_temperatures(readings, times, locations, period)
-    return Star(times, locations, trip_fact, temperature_fact)
-
-
-def publish_views(spark: SparkSession, star: Star) -> None:
+) -> PlannedStar:
+    """Both dimensions and both facts of ``period`` as lazy plans over the raw inputs."""
+    return PlannedStar(raw, period, compat, match_borough)
+
+
+def publish_views(spark: SparkSession, star: Star | PlannedStar) -> None:
     """Make the star queryable in SQL as ``times``, ``locations``, ``trips``, ``temperatures``."""
     for name, table in star.tables().items():
         table.createOrReplaceTempView(name)

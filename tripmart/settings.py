@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import calendar
 import hashlib
-import tempfile
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -43,6 +42,11 @@ class Period:
         year, month = text.split("-")
         return cls.month(int(year), int(month))
 
+    def next_month(self) -> Period:
+        """The calendar month after the one this period starts in."""
+        year, month = self.start.year, self.start.month
+        return Period.month(year + month // 12, month % 12 + 1)
+
     @property
     def hours(self) -> int:
         return int((self.end - self.start).total_seconds() // 3600)
@@ -76,21 +80,14 @@ JULY_2018 = Period.month(2018, 7)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Folder that every executor can reach, taken from ``spark.checkpoint.dir``.
-
-    A cluster names a shared folder there. Only a local session without the setting gets a
-    fresh folder of its own, which is then registered as the session's checkpoint folder.
-    """
+    """Folder that every executor can reach, taken from ``spark.checkpoint.dir``."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="tripmart-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not configured:
+        raise ValueError(
+            "spark.checkpoint.dir is not set: name a folder that all executors share when the"
+            " session is built"
+        )
+    return configured.rstrip("/")
 
 
 def work_folder(spark: SparkSession, job: str, *inputs: str) -> str:
