@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tripmart.llm.shared import checkpointed
 
 
+EDGES_PER_TASK = 20_000
+
+
 def _towards_minimum(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
@@ -44,4 +47,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == seen:
             return edges.toDF("node", "component")
         seen = state
+        # A checkpoint keeps as many partitions as its shuffle had; few links need few tasks and files.
+        edges = edges.coalesce(state[0] // EDGES_PER_TASK + 1)
         edges = checkpointed(_flatten(_towards_minimum(edges)))
