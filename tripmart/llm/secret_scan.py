@@ -26,6 +26,7 @@ from tripmart.llm.shared import checkpointed, read_table
 CANDIDATE = re.compile(r"[A-Za-z0-9][A-Za-z0-9+/_=.\-]{14,}[A-Za-z0-9=]")
 NEIGHBOUR_CHARS = 48
 REDACTED = "[secret]"
+BROADCAST_CHARACTERS = 32_000_000
 
 # Words beside a credential, words beside other identifiers, and words inside readable names.
 SECRET_WORDS = ("api", "auth", "authorization", "bearer", "credential", "key", "pass", "passwd", "password", "private", "pwd", "secret", "token")
@@ -152,7 +153,11 @@ def judge(candidates: DataFrame, forest: RandomForestClassificationModel) -> Dat
 
 def redact_secrets(docs: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
     """``docs`` with every credential in ``text`` replaced by a marker; all rows and columns stay."""
-    found = judge(find_candidates(docs), forest).where("is_secret").groupBy("identity").agg(F.collect_set("candidate").alias("_secrets"))
+    found = checkpointed(
+        judge(find_candidates(docs), forest).where("is_secret").groupBy("identity").agg(F.collect_set("candidate").alias("_secrets")))
+    characters = found.agg(F.sum(F.length(F.concat_ws(" ", "_secrets")) + 32)).first()[0] or 0
+    if characters <= BROADCAST_CHARACTERS:  # else texts and findings are shuffled on the identity
+        found = F.broadcast(found)
     joined = docs.withColumn("_identity", F.xxhash64("doc_id", "text")).join(found, F.col("_identity") == F.col("identity"), "left")
     clean = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
     return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
