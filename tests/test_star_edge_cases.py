@@ -7,8 +7,8 @@ from __future__ import annotations
 
 import pytest
 
-from tripmart import schemas
-from tripmart.operators import analysis, diagnostics
+from tripmart import schemas, settings
+from tripmart.operators import analysis, diagnostics, joins
 from tripmart.operators.quality import quality_gate
 from tripmart.operators.staging import stage_trips
 from tripmart.plans import jobs
@@ -177,6 +177,61 @@ def test_analyses_by_hand(raw):
     }
 
 
+def test_weekday_demand_by_hand(spark):
+    times = spark.createDataFrame(
+        [(2018070100, 1, 0), (2018070800, 1, 0), (2018070213, 2, 13)], "time_id long, weekday int, hour int")
+    trips = spark.createDataFrame([(2018070100,), (2018070100,), (2018070800,)], "PU_date_id long")
+    rows = analysis.demand_by_weekday_hour(trips, times).collect()
+    assert sorted((r.weekday, r.hour, r.trips, r.days) for r in rows) == [(1, 0, 3, 2), (2, 13, 0, 1)]
+
+
+def test_correlation_and_regression_by_hand(spark):
+    columns = "location_id int, avg_temp double, trips long"
+    # Deviations (-10, 0, 10) and (-1, 1, 0): co-moment 10, squares 200 and 2.
+    line = [(1, 70.0, 1), (1, 80.0, 3), (1, 90.0, 2)]
+    panel = spark.createDataFrame([*line, (2, 70.0, 4), (2, 75.0, 4), (3, 70.0, 1)], columns)
+    rows = analysis.demand_temperature_correlation(panel).collect()
+    assert {r.location_id: (r.location_hours, r.correlation) for r in rows} == {
+        1: (3, pytest.approx(0.5)), 2: (2, None), 3: (1, None),
+    }
+    fit = analysis.demand_temperature_regression(spark.createDataFrame(line, columns)).first()
+    assert tuple(fit) == (3, pytest.approx(-2.0), pytest.approx(0.05), pytest.approx(0.25))
+    single = analysis.demand_temperature_regression(spark.createDataFrame(line[:1], columns)).first()
+    assert tuple(single) == (1, None, None, None)
+
+
+def test_key_integrity_by_hand(spark):
+    times = spark.createDataFrame([(2018070100,)], "time_id long")
+    locations = spark.createDataFrame([(3,), (3,), (56,)], "location_id int")
+    trips = spark.createDataFrame([
+        (2018070100, 2018070100, 3, 56), (2018070100, 2018070101, 3, 265), (2018070101, 2018070101, 264, 265),
+    ], "PU_date_id long, DO_date_id long, PU_location_id int, DO_location_id int")
+    temperatures = spark.createDataFrame([(2018070100, 3), (2018070102, 56)], "time_id long, location_id int")
+    rows = diagnostics.star_key_integrity(times, locations, trips, temperatures).collect()
+    assert dict(map(tuple, rows)) == {
+        "trip_pickup_time": 1, "trip_dropoff_time": 2, "trip_pickup_location": 1, "trip_dropoff_location": 2,
+        "temperature_time": 1, "temperature_location": 0,
+    }
+
+
+def test_lookups_too_large_to_broadcast_give_the_same_facts(spark, raw, monkeypatch):
+    star = build_star(raw)
+    expected = [sorted(map(str, table.collect())) for table in (star.trips, star.temperatures)]
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(threshold)
+    monkeypatch.setattr(settings, "BROADCAST_HOURS_LIMIT", 0)
+    monkeypatch.setattr(joins.broadcast_if_small, "__defaults__", (0,))
+    spark.conf.set(threshold, "-1")
+    try:
+        star = build_star(raw)
+        for table, rows in zip((star.trips, star.temperatures), expected):
+            plan = table._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+            assert sorted(map(str, table.collect())) == rows
+    finally:
+        spark.conf.set(threshold, previous)
+
+
 def test_quality_gate_fails_on_both_checks(raw):
     star = build_star(raw)
     report = {(r.check_name, r.table_name): r for r in quality_gate(star.tables(), JULY_2018).collect()}
