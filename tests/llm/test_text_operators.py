@@ -166,6 +166,28 @@ def test_language_model_base_scores(docs, rows):
         assert row.score <= 0
 
 
+def test_filter_finds_every_count_in_blocks_of_any_size(spark, monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    texts = [" ".join(f"a{i}b{j}" for j in range(50)) for i in range(200)] + ["often seen"] * 40
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    scores = []
+    for block_bytes in (language_model.BLOCK_BYTES, 4000):
+        monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+        training = docs.select("text")
+        table = language_model.build_filter(language_model.count_words(training), language_model.count_pairs(training, 32), 32)
+        assert (len(table.blocks) > 1) == (block_bytes == 4000)
+        pairs = Counter(np.concatenate([language_model._pairs(t, s) for _, t, s in language_model._sequences(pa.array(texts))]).tolist())
+        levels = table.levels(np.array(list(pairs), np.uint64))
+        exact = language_model._level(np.array(list(pairs.values())))
+        assert (levels >= exact).all() and (levels == exact).mean() > 0.97
+        unseen = np.random.default_rng(1).integers(0, 1 << 63, 20_000).astype(np.uint64) * np.uint64(2)
+        assert (table.levels(unseen) > 0).mean() < 0.03
+        scores.append({r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 7 == 2).collect()})
+    assert scores[0].keys() == scores[1].keys() and all(abs(scores[1][i] - x) < 1e-9 for i, x in scores[0].items())
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Insults are made up for the test.
     rows = [(i, f"plain words number {i % 17} of a calm text" + (" you zorgblat fool" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]

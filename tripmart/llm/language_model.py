@@ -3,8 +3,8 @@
 Counts of words and word pairs are taken over all training texts. The filter stores a count as a
 level on a logarithmic scale: an n-gram of level q is entered q times, once per level, and a lookup
 probes level after level until one is missing. A false level needs a run of false hits, so errors
-stay small. The filter has a bounded size and is broadcast; pairs too rare to fit are left out, and
-their probability then comes from single words.
+stay small. The filter grows with its entries, so that it is equally full for any number of texts. It
+is broadcast in blocks of bounded size, and texts are looked up in one block after the other.
 """
 
 from __future__ import annotations
@@ -15,19 +15,18 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.shared import checkpointed, read_table, shuffle_partitions
 from tripmart.llm.words import mix, sequence_hashes, word_hashes
 
-# Largest filter, in bits: 32 MB.
-MOST_BITS = 1 << 28
+# Bytes of the filter that a task holds at a time.
+BLOCK_BYTES = 1 << 26
 BITS_PER_ENTRY = 10
 HASHES = 5
 LEVEL_BASE = 1.5
-# Pairs seen once say little and would fill most of the filter.
-LEAST_PAIRS = 2
 # Words whose exact counts are broadcast; the counts of all others are joined.
 FREQUENT_WORDS = 1 << 18
 # Weight of a pair's estimate: PAIR_WEIGHT * n / (n + PAIR_DOUBT) after a first word seen n times.
@@ -35,7 +34,10 @@ PAIR_WEIGHT = 0.5
 PAIR_DOUBT = 200.0
 TEXTS_AT_A_TIME = 1000
 PAIRS_AT_A_TIME = 1 << 22
+# Words to gather before each pass over the blocks, when there are several.
+WORDS_A_PASS = 1 << 21
 
+PACKED = "segment int, hashes binary, n binary"
 START, END = (np.uint64(x) for x in mix(np.array([1, 2], np.uint64)))
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
@@ -57,6 +59,15 @@ def _pairs(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return sequence_hashes(tokens, 2)[inner[1:]]
 
 
+def _packed(hashes: np.ndarray, n: np.ndarray, segments: int) -> pa.RecordBatch:
+    """Sorted hashes and their counts, one row per segment."""
+    cuts = np.searchsorted(_segment(hashes, segments), np.arange(segments + 1))
+    used = [i for i in range(segments) if cuts[i] < cuts[i + 1]]
+    return pa.RecordBatch.from_arrays([
+        pa.array(used, pa.int32()), pa.array([hashes[cuts[i] : cuts[i + 1]].tobytes() for i in used], pa.binary()),
+        pa.array([n[cuts[i] : cuts[i + 1]].astype("<i8").tobytes() for i in used], pa.binary())], ["segment", "hashes", "n"])
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``word`` (hash) and ``n`` over all texts; an end mark counts as one word of each text."""
 
@@ -70,16 +81,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def count_pairs(texts: DataFrame, segments: int) -> DataFrame:
-    """Pairs seen at least ``LEAST_PAIRS`` times, as packed arrays, one row per segment of hashes."""
-    shift = np.uint64(64 - (segments.bit_length() - 1))
-
-    def pack(pairs: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, n = np.unique(np.concatenate(pairs), return_counts=True)
-        cuts = np.searchsorted(hashes >> shift, np.arange(segments + 1))
-        used = [i for i in range(segments) if cuts[i] < cuts[i + 1]]
-        return pa.RecordBatch.from_arrays([
-            pa.array(used, pa.int32()), pa.array([hashes[cuts[i] : cuts[i + 1]].tobytes() for i in used], pa.binary()),
-            pa.array([n[cuts[i] : cuts[i + 1]].astype("<u4").tobytes() for i in used], pa.binary())], ["segment", "pairs", "n"])
+    """Counts of all pairs as packed arrays, by segment of hashes; a pair may be in several rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -87,125 +89,115 @@ def count_pairs(texts: DataFrame, segments: int) -> DataFrame:
             for _, tokens, starts in _sequences(batch.column(0)):
                 held.append(_pairs(tokens, starts))
                 if sum(map(len, held)) > PAIRS_AT_A_TIME:
-                    yield pack(held)
+                    yield _packed(*np.unique(np.concatenate(held), return_counts=True), segments)
                     held = []
         if held:
-            yield pack(held)
-
-    def merge(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.frombuffer(b"".join(rows.pairs), np.uint64)
-        n = np.frombuffer(b"".join(rows.n), "<u4")
-        order = np.argsort(hashes, kind="stable")
-        hashes, n = hashes[order], n[order].astype(np.int64)
-        first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-        hashes, n = hashes[first], np.add.reduceat(n, first)
-        kept = n >= LEAST_PAIRS
-        return pd.DataFrame({"segment": [int(key[0])], "pairs": [hashes[kept].tobytes()], "n": [n[kept].astype("<i8").tobytes()]})
+            yield _packed(*np.unique(np.concatenate(held), return_counts=True), segments)
 
-    schema = "segment int, pairs binary, n binary"
-    return texts.mapInArrow(count, schema).groupBy("segment").applyInPandas(merge, schema)
+    return texts.mapInArrow(count, PACKED)
 
 
-def _level(n: np.ndarray, least: int) -> np.ndarray:
-    return 1 + np.floor(np.log(n / least) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
+def _level(n: np.ndarray) -> np.ndarray:
+    return 1 + np.floor(np.log(n) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
 
-def _count_at(level: np.ndarray, least: int) -> np.ndarray:
+def _count_at(level: np.ndarray) -> np.ndarray:
     """The middle of the counts that share a level; 0 at level 0."""
-    low, high = np.ceil(least * LEVEL_BASE ** (level - 1.0) - 1e-6), np.ceil(least * LEVEL_BASE ** (level * 1.0) - 1e-6) - 1
+    low, high = np.ceil(LEVEL_BASE ** (level - 1.0) - 1e-6), np.ceil(LEVEL_BASE ** (level * 1.0) - 1e-6) - 1
     return np.where(level > 0, (low + np.maximum(low, high)) / 2, 0.0)
 
 
 class FrequencyFilter(NamedTuple):
-    """One bit array for words and pairs, cut into segments by the top bits of the hash."""
+    """Bit arrays for words and pairs, one per segment of hashes, and the blocks that hold them."""
 
-    bits: bytes
-    segments: int
-    least_pairs: int
+    blocks: list[Broadcast]
+    # Of each segment: its block (-1 if it has no entries), its first bit there, and its bits.
+    block: np.ndarray
+    begin: np.ndarray
+    size: np.ndarray
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
-        bits = np.frombuffer(self.bits, np.uint8)
         found = np.zeros(len(hashes), np.int64)
-        alive = np.arange(len(hashes))
-        level = 1
-        while len(alive):
-            places = _bit_places(hashes[alive], level, len(bits) * 8, self.segments)
-            there = np.ones(len(alive), bool)
-            for place in places:
-                there &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            alive = alive[there]
-            found[alive] = level
-            level += 1
+        segment = _segment(hashes, len(self.block))
+        owner = self.block[segment]
+        for number, block in enumerate(self.blocks):
+            alive = np.flatnonzero(owner == number)
+            if not len(alive):
+                continue
+            bits = block.value
+            level = 1
+            while len(alive):
+                at = segment[alive]
+                seed, step = _seeds(hashes[alive], level)
+                begin, size = self.begin[at], self.size[at]
+                for i in range(HASHES):
+                    place = begin + _bit_place(seed, step, i, size)
+                    there = np.flatnonzero((bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1)
+                    # Most absent entries are found out by the first bits.
+                    alive, seed, step, begin, size = (x[there] for x in (alive, seed, step, begin, size))
+                found[alive] = level
+                level += 1
+            if len(self.blocks) > 1:
+                # A broadcast keeps its value once it is read; without this, all blocks would add up.
+                del bits
+                vars(block).pop("_value", None)
         return found
 
 
-def _bit_places(hashes: np.ndarray, level: int | np.ndarray, n_bits: int, segments: int) -> list[np.ndarray]:
-    size = np.uint64(n_bits // segments)
-    begin = (hashes >> np.uint64(64 - (segments.bit_length() - 1))) * size
+def _segment(hashes: np.ndarray, segments: int) -> np.ndarray:
+    """The top bits of each hash; ``segments`` is a power of two."""
+    return (hashes >> np.uint64(64 - (segments.bit_length() - 1))).astype(np.int64)
+
+
+def _seeds(hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     seed = mix(hashes ^ (np.asarray(level).astype(np.uint64) * _SALT))
-    step = (seed >> np.uint64(32)) | np.uint64(1)
-    return [begin + (seed + np.uint64(i) * step) % size for i in range(HASHES)]
+    return seed, (seed << np.uint64(32)) | np.uint64(1)
+
+
+def _bit_place(seed: np.ndarray, step: np.ndarray, i: int, size: np.ndarray | np.uint64) -> np.ndarray:
+    """The ``i``-th bit of an entry among ``size``, at most 2^32; scaled, as a division takes longer."""
+    return (((seed + np.uint64(i) * step) >> np.uint64(32)) * size) >> np.uint64(32)
 
 
 def build_filter(words: DataFrame, pairs: DataFrame, segments: int) -> FrequencyFilter:
-    """Enter words and pairs at their levels; each segment of the filter is built by one task."""
-    shift = 64 - (segments.bit_length() - 1)
+    """Enter all words and pairs at their levels; each segment of the filter is built by one task."""
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Entries that pairs of each count need, by the least count that is kept."""
-        totals = np.zeros(64, np.int64)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for packed in batch.column(0):
-                n = np.frombuffer(packed.as_buffer(), np.int64)
-                for power in range(1, 64):
-                    least = 1 << power
-                    kept = n[n >= least]
-                    if not len(kept):
-                        break
-                    totals[power] += _level(kept, least).sum()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(64)), pa.array(totals)], ["power", "entries"])
-
-    log = F.floor(F.log(LEVEL_BASE, F.col("n")) + 1e-9) + 1
-    word_entries = words.agg(F.sum(log)).first()[0] or 0
-    by_power = dict(pairs.select("n").mapInArrow(entries, "power long, entries long").groupBy("power").agg(F.sum("entries")).collect())
-    power = 1
-    while (word_entries + by_power.get(power, 0)) * BITS_PER_ENTRY > MOST_BITS and by_power.get(power, 0):
-        power += 1
-    least = 1 << power
-    wanted = min(MOST_BITS, max(1 << 12, int(word_entries + by_power.get(power, 0)) * BITS_PER_ENTRY))
-    segment_bits = -(-wanted // segments // 64) * 64
-    n_bits = segment_bits * segments
+            hashes, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+            order = np.argsort(hashes)
+            yield _packed(hashes[order], n[order], segments)
 
     def fill(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(segment_bits, bool)
-        begin = np.uint64(int(key[0]) * segment_bits)
-        for kind, packed_hashes, packed_n in zip(rows.least, rows.pairs, rows.n):
-            hashes, n = np.frombuffer(packed_hashes, np.uint64), np.frombuffer(packed_n, np.int64)
-            kept = n >= kind
-            hashes, level = hashes[kept], _level(n[kept], kind)
-            for q in range(1, int(level.max(initial=0)) + 1):
-                for place in _bit_places(hashes[level >= q], q, n_bits, segments):
-                    bits[place - begin] = True
+        hashes, n = np.frombuffer(b"".join(rows.hashes), np.uint64), np.frombuffer(b"".join(rows.n), np.int64)
+        order = np.argsort(hashes, kind="stable")
+        hashes, n = hashes[order], n[order]
+        first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+        hashes, level = hashes[first], _level(np.add.reduceat(n, first))
+        size = -(-int(level.sum()) * BITS_PER_ENTRY // 64) * 64
+        bits = np.zeros(size, bool)
+        for q in range(1, int(level.max()) + 1):
+            hashes, level = hashes[level >= q], level[level >= q]
+            seed, step = _seeds(hashes, q)
+            for i in range(HASHES):
+                bits[_bit_place(seed, step, i, np.uint64(size))] = True
         return pd.DataFrame({"segment": [int(key[0])], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            order = np.argsort(hashes)
-            hashes, n = hashes[order], n[order]
-            cuts = np.searchsorted(hashes >> np.uint64(shift), np.arange(segments + 1))
-            used = [i for i in range(segments) if cuts[i] < cuts[i + 1]]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(used, pa.int32()), pa.array([hashes[cuts[i] : cuts[i + 1]].tobytes() for i in used], pa.binary()),
-                pa.array([n[cuts[i] : cuts[i + 1]].tobytes() for i in used], pa.binary())], ["segment", "pairs", "n"])
-
-    rows = words.select("word", "n").mapInArrow(packed, "segment int, pairs binary, n binary").withColumn("least", F.lit(1)).union(
-        pairs.withColumn("least", F.lit(least)))
-    parts = rows.groupBy("segment").applyInPandas(fill, "segment int, bits binary").toArrow()
-    bits = np.zeros((segments, segment_bits // 8), np.uint8)
-    for segment, part in zip(parts["segment"].to_pylist(), parts["bits"]):
-        bits[segment] = np.frombuffer(part.as_buffer(), np.uint8)
-    return FrequencyFilter(bits.tobytes(), segments, least)
+    parts = checkpointed(
+        words.select("word", "n").mapInArrow(pack, PACKED).union(pairs).groupBy("segment").applyInPandas(fill, "segment int, bits binary"))
+    context = words.sparkSession.sparkContext
+    blocks: list[Broadcast] = []
+    block, begin, size = np.full(segments, -1), np.zeros(segments, np.uint64), np.ones(segments, np.uint64)
+    held: list[bytes] = []
+    for segment, bits in parts.toLocalIterator():
+        if held and sum(map(len, held)) + len(bits) > BLOCK_BYTES:
+            blocks.append(context.broadcast(np.frombuffer(b"".join(held), np.uint8)))
+            held = []
+        block[segment], begin[segment], size[segment] = len(blocks), 8 * sum(map(len, held)), 8 * len(bits)
+        held.append(bytes(bits))
+    if held:
+        blocks.append(context.broadcast(np.frombuffer(b"".join(held), np.uint8)))
+    return FrequencyFilter(blocks, block, begin, size)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -224,7 +216,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     start = F.lit(int(START.astype(np.int64)))
     n_tokens, n_words, n_once = words.where(F.col("word") != start).agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
-    filled = spark.sparkContext.broadcast(build_filter(words, checkpointed(count_pairs(training, segments)), segments))
+    table = build_filter(words, count_pairs(training, segments), segments)
     frequent = words.where(F.col("word") != start).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
     exact = spark.sparkContext.broadcast((frequent["word"].to_numpy(), frequent["n"].to_numpy()))
     del frequent
@@ -232,18 +224,30 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     unseen = min(max(n_once, 1) / n_tokens, 0.5) if n_tokens else 1.0
     denominator = n_tokens + n_words + 1
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, (common, common_n) = filled.value, exact.value
+    def passes(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]]:
+        """Texts to look up together: as few as possible, unless each pass has to read several blocks."""
+        held, n = [], 0
         for batch in batches:
             for low, tokens, starts in _sequences(batch.column(1)):
-                part = batch.slice(low, TEXTS_AT_A_TIME)
-                codes, distinct = pd.factorize(tokens)
-                seen = _count_at(table.levels(distinct), 1)
+                held.append((batch.slice(low, TEXTS_AT_A_TIME), tokens, starts))
+                n += len(tokens)
+                if len(table.blocks) < 2 or n > WORDS_A_PASS:
+                    yield held
+                    held, n = [], 0
+        if held:
+            yield held
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, common_n = exact.value
+        for held in passes(batches):
+            coded = [pd.factorize(tokens) for _, tokens, _ in held]
+            wanted = [x for (_, distinct), (_, tokens, starts) in zip(coded, held) for x in (distinct, _pairs(tokens, starts))]
+            counts = np.split(_count_at(table.levels(np.concatenate(wanted))), np.cumsum([len(x) for x in wanted])[:-1])
+            for (part, tokens, starts), (codes, distinct), seen, joint in zip(held, coded, counts[::2], counts[1::2]):
                 inner = np.ones(len(tokens), bool)
                 inner[starts[:-1]] = False
                 before, after = codes[:-1][inner[1:]], codes[inner]
                 single = np.where(seen > 0, (1 - unseen) * seen / max(n_tokens, 1), unseen)
-                joint = _count_at(table.levels(_pairs(tokens, starts)), table.least_pairs)
                 context = seen[before]
                 weight = PAIR_WEIGHT * context / (context + PAIR_DOUBT)
                 chance = weight * np.minimum(1, joint / np.maximum(context, 1)) + (1 - weight) * single[after]
