@@ -10,7 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tripmart.llm import language_model, mixing, packing, secret_scan, sharding, toxicity, winnowing
+from tripmart.llm import language_model, mixing, packing, secret_scan, sharding, tool_calls, toxicity, winnowing
 from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.quality_rules import keep_good_documents, measure_quality
 from tripmart.llm.tool_calls import link_tool_calls
@@ -221,3 +221,16 @@ def test_tool_calls_are_ordered_and_checked(spark):
         "second": "ok", "first": "arguments.a is not of type integer", "loop": "circular", "third": "arguments are not JSON"}
     assert found["lost", 2].status == "no call"
     assert found["second", 1].json == '{"role":"assistant","tool_call":{"arguments":{"a":2,"b":1},"id":"second","name":"add"}}'
+
+
+def test_long_chains_of_calls_take_few_rounds(spark, monkeypatch):
+    # The calls are made up for the test: a chain, a lattice with ways of unequal length, and circles with followers.
+    uses = {f"c{i}": [f"c{i - 1}"] if i else [] for i in range(100)}
+    uses |= {f"l{i}": [f"l{j}" for j in (i - 1, i - 3) if j >= 0] for i in range(12)} | {"end": ["c99", "l11", "c50", "unknown"]}
+    uses |= {"x": ["y"], "y": ["z", "c3"], "z": ["x"], "after": ["x", "c1"], "self": ["self"]}
+    want = {f"c{i}": i for i in range(100)} | {f"l{i}": i for i in range(12)} | {"end": 100} | dict.fromkeys(["x", "y", "z", "after", "self"])
+    rounds = []
+    monkeypatch.setattr(tool_calls, "checkpointed", lambda df, f=tool_calls.checkpointed: rounds.append(1) or f(df))
+    calls = spark.createDataFrame([(1, c, u) for c, u in uses.items()], "conv_id long, call_id string, uses array<string>")
+    assert {r.call_id: r["rank"] for r in tool_calls._ranked(calls).collect()} == want
+    assert len(rounds) < 15

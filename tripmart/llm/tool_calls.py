@@ -56,20 +56,30 @@ def _ranked(calls: DataFrame) -> DataFrame:
     Unknown identifiers do not count. Calls that use each other in a circle have a null rank.
     """
     key = ["conv_id", "call_id"]
-    nodes = checkpointed(calls.select(*key).distinct())
-    uses = calls.select(*key, F.explode("uses").alias("used")).distinct()
-    uses = checkpointed(uses.join(nodes.toDF("conv_id", "used"), ["conv_id", "used"], "left_semi"))
-    waiting = uses.select(*key).distinct()
-    ranks, rank = checkpointed(nodes.join(waiting, key, "left_anti").withColumn("rank", F.lit(0))), 0
-    last = ranks
-    while not last.isEmpty():
-        rank += 1
-        done = ranks.select("conv_id", F.col("call_id").alias("used"))
-        blocked = uses.join(done, ["conv_id", "used"], "left_anti").select(*key).distinct()
-        last = checkpointed(waiting.join(blocked, key, "left_anti").withColumn("rank", F.lit(rank)))
-        waiting = checkpointed(waiting.join(last, key, "left_anti"))
-        ranks = ranks.union(last)
-    return calls.join(ranks, key, "left")
+    named = calls.select(*key).distinct()
+    uses = calls.select(*key, F.explode("uses").alias("used")).distinct().join(named.toDF("conv_id", "used"), ["conv_id", "used"], "left_semi")
+    edge = F.struct("used", F.lit(1).cast("long").alias("steps"))
+    # ``rank`` is what is known so far; it is final for calls without open uses.
+    nodes = checkpointed(named.join(uses.groupBy(*key).agg(F.collect_list(edge).alias("open")), key, "left").select(
+        *key, F.lit(0).cast("long").alias("rank"), F.coalesce("open", F.array().cast("array<struct<used:string,steps:bigint>>")).alias("open")))
+    is_open = F.size("open") > 0
+    before, left = None, nodes.where(is_open).count()
+    # Some call gets its rank in every round, unless all that are left lead into circles.
+    while left and left != before:
+        # A use of a call with a single open use skips to that one, so a chain's open part halves in each round.
+        target = nodes.select("conv_id", F.col("call_id").alias("used"), F.col("rank").alias("used_rank"), F.col("open").alias("next"))
+        # Steps only get this high in circles, whose ranks are not used.
+        far = F.lit(1 << 40)
+        reached = nodes.where(is_open).select(*key, "rank", F.explode("open").alias("use")).select(*key, "rank", "use.*").join(
+            target, ["conv_id", "used"]).select(
+            *key, F.least(far, F.greatest("rank", F.col("steps") + F.col("used_rank"))).alias("rank"),
+            F.when(F.size("next") == 1, F.col("next")[0]["used"]).when(F.size("next") > 1, F.col("used")).alias("used"),
+            F.when(F.size("next") == 1, F.least(far, F.col("steps") + F.col("next")[0]["steps"])).otherwise(F.col("steps")).alias("steps"))
+        merged = reached.groupBy(*key, "used").agg(F.max("rank").alias("rank"), F.max("steps").alias("steps")).groupBy(*key).agg(
+            F.max("rank").alias("rank"), F.collect_list(F.when(F.col("used").isNotNull(), F.struct("used", "steps"))).alias("open"))
+        nodes = checkpointed(nodes.where(~is_open).union(merged))
+        before, left = left, nodes.where(is_open).count()
+    return calls.join(nodes.where(~is_open).select(*key, F.col("rank").cast("int").alias("rank")), key, "left")
 
 
 def link_tool_calls(messages: DataFrame, calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping[str, object]]) -> DataFrame:
