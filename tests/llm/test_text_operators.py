@@ -207,6 +207,17 @@ def test_secrets_are_redacted_and_look_alikes_stay(spark):
     assert texts == {1: f'api_token = "{secret_scan.REDACTED}" here', 2: f"commit {digest} fixed it", 3: None, None: ""}
 
 
+def test_short_and_unquoted_credentials_are_redacted(spark):
+    # All values are made up for the test.
+    texts = [
+        ("set api_key=9f1c04b7aa1e5d3388c0f2d4e6b8a79013c5d7e9 now", "set api_key=[secret] now"), ("password: 'tR7#qz!Lw2' ok", "password: '[secret]' ok"),
+        ('secret = "QxvRtzKpWmNbGhJd"', 'secret = "[secret]"'), ("password: string", None), ("the key: remember to water the plants", None)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    forest = secret_scan.train_forest(secret_scan.example_findings(spark))
+    found = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs, forest).collect()}
+    assert found == {i: clean or t for i, (t, clean) in enumerate(texts)}
+
+
 def test_tool_calls_are_ordered_and_checked(spark):
     # The conversation is made up for the test.
     schema = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}}}

@@ -1,7 +1,7 @@
 """Find credentials in texts and tell them from look-alikes with a random forest.
 
-A pattern proposes long runs of letters and digits. The forest judges each by its length, how its
-characters follow each other, how much of it dictionary words cover, the path it comes from and the
+Patterns propose long runs of letters and digits, and any value of four or more characters that is
+assigned to the name of a credential. The forest judges each by its length, how its characters follow each other, how much of it dictionary words cover, the path it comes from and the
 words next to it. It learns from labelled findings.
 """
 
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.shared import checkpointed, read_table
 
-CANDIDATE = re.compile(r"[A-Za-z0-9][A-Za-z0-9+/_=.\-]{14,}[A-Za-z0-9=]")
+# An equals sign only ends a run, as padding; before a value it assigns.
+LONG_RUN = re.compile(r"""[A-Za-z0-9][A-Za-z0-9+/_.\-]{13,}(?:={1,2}(?![A-Za-z0-9+/_.\-="'])|(?<=[A-Za-z0-9]))""")
+LEAST_RUN = 16
 NEIGHBOUR_CHARS = 48
 REDACTED = "[secret]"
 BROADCAST_CHARACTERS = 32_000_000
@@ -39,6 +41,10 @@ TEST_PATHS = ("doc", "example", "fixture", "mock", "sample", "test")
 
 _READABLE = re.compile("|".join(sorted(READABLE_WORDS, key=len, reverse=True)))
 _WORD = re.compile(r"[a-z0-9]+")
+# A credential's name, a sign, and the value: up to the closing quote, or to white space or a separator.
+_ASSIGNED = re.compile(
+    rf"""(?:{"|".join(SECRET_WORDS)})[a-z0-9_\-]{{0,40}}["']?\s{{0,4}}(?:=>|:=|[=:])\s{{0,4}}(?:(?:bearer|basic)\s{{1,4}})?"""
+    r"""(?:"([^"\n]{4,200})"|'([^'\n]{4,200})'|([^\s"',;&<>]{4,}))""", re.IGNORECASE)
 
 
 def _kind(c: str) -> int:
@@ -64,10 +70,20 @@ def describe(candidate: str, before: str, after: str, path: str) -> list[float]:
     ]
 
 
+def _proposed(text: str) -> list[tuple[int, int]]:
+    """Spans of all candidates in order; an assigned value may contain a long run."""
+    spans = {m.span(m.lastindex) for m in _ASSIGNED.finditer(text)}
+    for match in LONG_RUN.finditer(text):
+        value = match.group()
+        if len(value) >= LEAST_RUN and any(map(str.isdigit, value)) and any(map(str.isalpha, value)):
+            spans.add(match.span())
+    return sorted(spans)
+
+
 def find_candidates(docs: DataFrame, path_col: str | None = None) -> DataFrame:
     """Candidates in each text: doc_id, start (in characters), candidate and features.
 
-    Only runs with a digit and a letter count. Null texts have none. ``path_col`` names where a text
+    Long runs count if they have a digit and a letter, assigned values always. Null texts have none. ``path_col`` names where a text
     comes from, if that is known.
     """
 
@@ -76,12 +92,10 @@ def find_candidates(docs: DataFrame, path_col: str | None = None) -> DataFrame:
             found = []
             for row, text, path in zip(range(len(batch)), batch.column(1), batch.column(2)):
                 text = text.as_py() or ""
-                for match in CANDIDATE.finditer(text):
-                    value = match.group()
-                    if any(map(str.isdigit, value)) and any(map(str.isalpha, value)):
-                        at, end = match.span()
-                        found.append((row, at, value, describe(
-                            value, text[max(0, at - NEIGHBOUR_CHARS) : at], text[end : end + NEIGHBOUR_CHARS], path.as_py() or "")))
+                for at, end in _proposed(text):
+                    value = text[at:end]
+                    found.append((row, at, value, describe(
+                        value, text[max(0, at - NEIGHBOUR_CHARS) : at], text[end : end + NEIGHBOUR_CHARS], path.as_py() or "")))
             rows, starts, values, features = zip(*found) if found else ((), (), (), ())
             owner = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays([
@@ -118,7 +132,8 @@ def example_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
     def secret() -> tuple[str, str]:
         value = pick.choice([
             lambda: draw(hexadecimal, pick.choice((32, 40, 64))), lambda: draw(mixed, pick.randint(20, 48)),
-            lambda: draw(mixed + "+/", 40), lambda: draw(mixed, 4).lower() + "_" + draw(mixed, 36)])()
+            lambda: draw(mixed + "+/", 40), lambda: draw(mixed + "!#$%*@^", pick.randint(8, 20)), lambda: draw(mixed[:52], pick.randint(12, 32)),
+            lambda: word().title() + draw("0123456789", pick.randint(2, 4)) + draw("!#$%*@^", pick.randint(1, 2)), lambda: draw(mixed, 4).lower() + "_" + draw(mixed, 36)])()
         name = pick.choice(SECRET_WORDS)
         return f"{pick.choice(['', word() + '_'])}{name}{pick.choice([' = ', '=', ': ', ' '])}{pick.choice(['', chr(34), chr(39)])}", value
 
@@ -130,6 +145,9 @@ def example_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
             lambda: (f"{word()} ", f"{word()}.{word()}{pick.randint(1, 99)}.example.com"),
             lambda: (f"{word()} ", f"{word()}/{word()}/{word()}{pick.randint(1, 99)}/{word()}.{word()}"),
             lambda: (f"{pick.choice(SECRET_WORDS)} = ", f"your_{pick.choice(READABLE_WORDS)}_{pick.choice(SECRET_WORDS)}_here_{pick.randint(1, 999)}"),
+            lambda: (f"{pick.choice(SECRET_WORDS)}{pick.choice([': ', ' = ', '='])}", pick.choice([
+                word() + word(), word().title() + word(), f"{word()}.{word()}", f"{word()}_{word()}", f"${{{word().upper()}_{word().upper()}}}",
+                f"{word()}({word()})", f"{word()} {word()} {word()}", "None", "null", "true", "false", "string", draw("0123456789", 4), "*" * pick.randint(4, 12)])),
             lambda: (f"{word()} ", f"{word()}{word().title()}{word().title()}{word().title()}{pick.randint(1, 99)}"),
             lambda: (f"{word()} ", "-".join(word() + word() for _ in range(4)) + str(pick.randint(1, 9)))])()
 
@@ -159,7 +177,9 @@ def redact_secrets(docs: DataFrame, forest: RandomForestClassificationModel) ->
     if characters <= BROADCAST_CHARACTERS:  # else texts and findings are shuffled on the identity
         found = F.broadcast(found)
     joined = docs.withColumn("_identity", F.xxhash64("doc_id", "text")).join(found, F.col("_identity") == F.col("identity"), "left")
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
+    # Longest first, as one credential may contain another.
+    longest = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
+    clean = F.aggregate(longest, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
     return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
 
 
