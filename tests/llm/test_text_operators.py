@@ -150,6 +150,22 @@ def test_packing_round_trip(docs, monkeypatch):
         assert end <= 2048
 
 
+def test_packed_documents_keep_their_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Repeated rows and a text longer than a sequence.
+    docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (1, "other words"), (None, None), (2, "x y z " * 2000)], "doc_id long, text string")
+    packed = packing.pack_documents(docs, path).collect()
+    columns = ("doc_id", "piece", "start", "length", "ids")
+    want = Counter(tuple(r[c] for c in columns) for r in packing.token_pieces(docs, path).collect())
+    assert Counter(tuple(r[c] for c in columns) for r in packed) == want
+    sequences = {}
+    for row in sorted(packed, key=lambda r: r.offset):
+        sequence = sequences.setdefault(row.sequence_id, bytearray())
+        assert len(sequence) == 4 * row.offset
+        sequence += row.ids
+    assert max(map(len, sequences.values())) == 4 * packing.SEQUENCE_TOKENS
+
+
 def test_language_model_base_scores(docs, rows):
     import math
 

@@ -174,12 +174,21 @@ def pack(pieces: DataFrame, most_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Where each piece of each document lies: its span of token ids, a checksum of them, and its place."""
-    return pack(checkpointed(token_pieces(docs, tokenizer_file).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))))
+    """The pieces of all documents with their token ids, each with its sequence and its offset there.
+
+    The ids of a sequence are those of its pieces in the order of their offsets.
+    """
+    # The number of a row is final once it is stored. Only lengths are packed; the ids are joined to their places.
+    pieces = checkpointed(token_pieces(docs, tokenizer_file).withColumn("row", F.monotonically_increasing_id()))
+    places = pack(pieces.select("row", "length")).select("row", "sequence_id", "offset")
+    return pieces.join(places.hint("shuffle_hash"), "row").drop("row")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in sequences of 2048 tokens; ``TOKENIZER_DIR`` names the tokenizers' folder."""
+    """Places of all documents in sequences of 2048 tokens, with a checksum of each piece's ids.
+
+    ``TOKENIZER_DIR`` names the tokenizers' folder.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read_table(spark, folder, "documents"), tokenizer)
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
