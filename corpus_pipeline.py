@@ -28,7 +28,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a marker; every document stays."""
-    redacted = redact_secrets(docs, train_forest(example_findings(spark)))
+    redacted = redact_secrets(docs, train_forest(example_findings(spark)), "source")
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

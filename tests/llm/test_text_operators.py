@@ -234,6 +234,16 @@ def test_short_and_unquoted_credentials_are_redacted(spark):
     assert found == {i: clean or t for i, (t, clean) in enumerate(texts)}
 
 
+def test_redaction_knows_where_a_text_comes_from(spark):
+    # The value is made up for the test; the forest learns to go by the path alone.
+    value = "9f1c04b7aa1e5d3388c0f2d4e6b8a79013c5d7e9"
+    seen = [(secret_scan.describe(value, "token = ", "", path), int(path == "src")) for path in ("src", "test") * 50]
+    forest = secret_scan.train_forest(spark.createDataFrame(seen, "features array<double>, label int"))
+    docs = spark.createDataFrame([(1, f"token = {value}", "src"), (2, f"token = {value}", "test")], "doc_id long, text string, source string")
+    texts = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs, forest, "source").collect()}
+    assert texts == {1: "token = [secret]", 2: f"token = {value}"}
+
+
 def test_tool_calls_are_ordered_and_checked(spark):
     # The conversation is made up for the test.
     schema = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}}}

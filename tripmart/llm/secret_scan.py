@@ -169,10 +169,13 @@ def judge(candidates: DataFrame, forest: RandomForestClassificationModel) -> Dat
     return judged.select(*[c for c in candidates.columns if c != "features"], chance.alias("probability"), (chance >= 0.5).alias("is_secret"))
 
 
-def redact_secrets(docs: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
-    """``docs`` with every credential in ``text`` replaced by a marker; all rows and columns stay."""
+def redact_secrets(docs: DataFrame, forest: RandomForestClassificationModel, path_col: str | None = None) -> DataFrame:
+    """``docs`` with every credential in ``text`` replaced by a marker; all rows and columns stay.
+
+    ``path_col`` names where a text comes from, if that is known.
+    """
     found = checkpointed(
-        judge(find_candidates(docs), forest).where("is_secret").groupBy("identity").agg(F.collect_set("candidate").alias("_secrets")))
+        judge(find_candidates(docs, path_col), forest).where("is_secret").groupBy("identity").agg(F.collect_set("candidate").alias("_secrets")))
     characters = found.agg(F.sum(F.length(F.concat_ws(" ", "_secrets")) + 32)).first()[0] or 0
     if characters <= BROADCAST_CHARACTERS:  # else texts and findings are shuffled on the identity
         found = F.broadcast(found)
