@@ -62,6 +62,14 @@ READ_QUERIES = {
     "quality_gate": catalog_sql.QUALITY_GATE_SQL,
     "preview_rows": catalog_sql.PREVIEW_ROWS_SQL,
     "sql_over_star": catalog_sql.SQL_OVER_STAR_SQL,
+    "temperature_effect_like_hours": catalog_sql.TEMPERATURE_EFFECT_LIKE_HOURS_SQL,
+    "heat_effect_margin": catalog_sql.HEAT_EFFECT_MARGIN_SQL,
+    "demand_factor_shares": catalog_sql.DEMAND_FACTOR_SHARES_SQL,
+    "complete_demand_panel": catalog_sql.COMPLETE_DEMAND_PANEL_SQL,
+    "trips_under_way": catalog_sql.TRIPS_UNDER_WAY_SQL,
+    "demand_shifts": catalog_sql.DEMAND_SHIFTS_SQL,
+    "faulty_sensors": catalog_sql.FAULTY_SENSORS_SQL,
+    "fill_sensor_gaps": catalog_sql.FILL_SENSOR_GAPS_SQL,
 }
 
 # Queries that write folders or run streams: checked on the smallest tables.
@@ -77,6 +85,8 @@ WRITE_QUERIES = {
     "restart_star_build": catalog_sql.RESTART_STAR_BUILD_SQL,
     "build_star_compat": catalog_sql.BUILD_STAR_COMPAT_SQL,
     "backfill_periods": catalog_sql.BACKFILL_PERIODS_SQL,
+    "daily_star_update": catalog_sql.DAILY_STAR_UPDATE_SQL,
+    "build_clean_star": catalog_sql.BUILD_CLEAN_STAR_SQL,
     "stream_trip_fact": catalog_sql.STREAM_TRIP_FACT_SQL,
     "stream_temperature_fact": catalog_sql.STREAM_TEMPERATURE_FACT_SQL,
     "stream_hourly_demand": catalog_sql.STREAM_HOURLY_DEMAND_SQL,

@@ -1,8 +1,7 @@
 """Data-quality checks of the star: hour coverage and missing values in every column.
 
 Each table is profiled in one aggregation pass (one ``count_if`` per column), and the checks are
-returned as a report DataFrame so that a run can keep it next to its output. ``enforce_gate``
-turns a failed report into an error; it collects the report, which has one row per check.
+returned as a report DataFrame so that a run can keep it next to its output.
 """
 
 from __future__ import annotations
@@ -123,19 +122,6 @@ def quality_gate(tables: dict[str, DataFrame], period: Period = JULY_2018) -> Da
     return gate_from_stats(table_stats(tables), period)
 
 
-def enforce_gate(report: DataFrame) -> list:
-    """Collect the (small) report and raise ``QualityGateError`` if any check failed."""
-    rows = report.collect()
-    failed = [row for row in rows if not row["passed"]]
-    if failed:
-        details = ", ".join(
-            f"{row['check_name']}/{row['table_name']}: {row['observed']} != {row['expected']}"
-            for row in failed
-        )
-        raise QualityGateError(f"quality gate failed: {details}")
-    return rows
-
-
 def count_rows(spark: SparkSession, relations: dict[str, DataFrame]) -> DataFrame:
     """(relation, row_count) for each named relation."""
     parts = [

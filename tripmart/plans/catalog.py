@@ -10,6 +10,7 @@ whole builds, streams) put their output under the session's shared folder
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +19,19 @@ from tripmart import schemas
 from tripmart.operators import (
     analysis,
     approximate,
+    demand,
     diagnostics,
     dimensions,
+    heat_effects,
     modeling,
     quality,
+    sensors,
     staging,
 )
 from tripmart.operators.facts import keyed_readings
-from tripmart.plans import jobs, star
+from tripmart.plans import clean, daily, jobs, star
 from tripmart.plans.sinks import (
+    input_version,
     is_committed,
     read_star_partition,
     read_star_table,
@@ -37,6 +42,7 @@ from tripmart.plans.sinks import (
 from tripmart.settings import JULY_2018, Period, run_folder, work_folder
 from tripmart.sources import readers
 from tripmart.streaming import jobs as streams
+from tripmart.streaming import unique
 
 # The SQL question answered over the published star: trips per pickup weekday.
 WEEKDAY_TRIPS_SQL = """
@@ -351,6 +357,48 @@ def sql_over_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(WEEKDAY_TRIPS_SQL)
 
 
+# --- heat effects, whole grids and sensor upkeep -------------------------------------------
+
+
+def temperature_effect_like_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return heat_effects.temperature_effect_like_hours(_panel(spark, data_dir))
+
+
+def heat_effect_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return heat_effects.heat_effect_margin(_panel(spark, data_dir))
+
+
+def lagged_heat_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return heat_effects.lagged_heat_effect(_panel(spark, data_dir))
+
+
+def demand_factor_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return heat_effects.demand_factor_shares(_panel(spark, data_dir))
+
+
+def complete_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    built = _star(spark, data_dir)
+    readings = keyed_readings(staging.stage_readings(built.raw.readings), built.times, JULY_2018)
+    panel = analysis.demand_temperature_panel(built.temperatures, built.trips)
+    return demand.complete_demand_panel(built.raw.zones, built.times, panel, built.trips, readings)
+
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.trips_under_way(stage_trips(spark, data_dir))
+
+
+def demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.demand_shifts(stage_trips(spark, data_dir))
+
+
+def faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sensors.faulty_sensors(stage_readings(spark, data_dir))
+
+
+def fill_sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sensors.fill_sensor_gaps(stage_readings(spark, data_dir))
+
+
 # --- sinks and whole jobs -----------------------------------------------------------------
 
 
@@ -388,14 +436,15 @@ def sink_trips_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_for_pickup_zone(spark: SparkSession, data_dir: str, zone: int = 87) -> DataFrame:
-    """Rows of one pickup zone from the trip fact that ``sink_trips`` wrote, or writes now.
+    """Rows of one pickup zone from the written trip fact; only that zone's folder is read.
 
-    Only that zone's folders are listed and read.
+    The fact is written once for each state of the input files, so changed inputs are never missed.
     """
-    root = work_folder(spark, "sink_trips", data_dir)
-    if not is_committed(spark, f"{root}/trips"):
-        sink_trips(spark, data_dir)
-    return read_star_partition(spark, root, "trips", zone)
+    version = input_version(spark, f"{data_dir.rstrip('/')}/taxi_trips.parquet", f"{data_dir.rstrip('/')}/sensor_readings.parquet")
+    path = work_folder(spark, "trips_for_pickup_zone", data_dir, version)
+    if not is_committed(spark, f"{path}/trips"):
+        write_partitioned(fact_trips(spark, data_dir), f"{path}/trips", ("PU_location_id",))
+    return read_star_partition(spark, path, "trips", zone)
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,6 +464,18 @@ def restart_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.restart_star_build(spark, _raw(spark, data_dir), root, JULY_2018, fail_on_gate=False)
 
 
+def daily_star_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of July 2018 added to one star; running it again replaces each day."""
+    root = work_folder(spark, "daily_star_update", data_dir)
+    days = [(JULY_2018.start + timedelta(days=n)).date() for n in range(JULY_2018.hours // 24)]
+    return daily.load_days(spark, _raw(spark, data_dir), root, days)
+
+
+def build_clean_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_folder(spark, "build_clean_star", data_dir)
+    return clean.build_clean_star(spark, _raw(spark, data_dir), root, fail_on_missing_hours=False)
+
+
 def backfill_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_folder(spark, "backfill_periods", data_dir)
     periods = [Period.month(2018, 6), Period.month(2018, 7), Period.month(2018, 8)]
@@ -479,3 +540,10 @@ def stream_demand_temperature_join(spark: SparkSession, data_dir: str) -> DataFr
         trips, readings, locations, f"{folder}/out", f"{folder}/checkpoint"
     ).awaitTermination()
     return streams.read_demand_temperature(spark, f"{folder}/out")
+
+
+def stream_unique_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = work_folder(spark, "stream_unique_trips", data_dir)
+    trips = streams.read_file_stream(spark, data_dir, schemas.TRIPS, "taxi_trips.parquet")
+    unique.start_unique_trips_stream(trips, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    return unique.read_unique_trips(spark, f"{folder}/out")

@@ -522,3 +522,166 @@ BACKFILL_PERIODS_SQL = _with(
     CROSS JOIN (VALUES ('times'), ('locations'), ('trips'), ('temperatures')) t(table_name)
     LEFT JOIN bf_counts c ON c.period = p.period AND c.table_name = t.table_name"""
 )
+
+# Location-hours with a finite temperature, their day and their set of like hours.
+_LIKE_HOURS = """, lh AS (
+      SELECT *, time_id // 100 AS day, time_id % 100 AS h,
+             dayofweek(strptime(CAST(time_id // 100 AS VARCHAR), '%Y%m%d')) AS wd
+      FROM panel WHERE isfinite(avg_temp)),
+    lh_sets AS (
+      SELECT location_id, wd, h, count(*) AS n, max(avg_temp) - min(avg_temp) >= 1e-9 AS varies,
+             regr_sxx(trips, avg_temp) AS sxx, regr_sxy(trips, avg_temp) AS sxy, regr_syy(trips, avg_temp) AS syy
+      FROM lh GROUP BY ALL),
+    lh_zones AS (
+      SELECT location_id, CAST(sum(n) AS BIGINT) AS location_hours,
+             CASE WHEN bool_or(varies) THEN sum(sxy) / sum(sxx) END AS trips_per_degree
+      FROM lh_sets GROUP BY 1)"""
+TEMPERATURE_EFFECT_LIKE_HOURS_SQL = _with(f"{_LIKE_HOURS} SELECT * FROM lh_zones")
+# Every slope is fitted afresh without each day.
+HEAT_EFFECT_MARGIN_SQL = _with(
+    f"""{_LIKE_HOURS}, lh_days AS (SELECT DISTINCT location_id, day FROM lh),
+    without_sets AS (
+      SELECT d.location_id, d.day, wd, h, max(avg_temp) - min(avg_temp) >= 1e-9 AS varies,
+             regr_sxx(trips, avg_temp) AS sxx, regr_sxy(trips, avg_temp) AS sxy
+      FROM lh_days d LEFT JOIN lh ON lh.location_id = d.location_id AND lh.day <> d.day GROUP BY ALL),
+    without AS (
+      SELECT location_id, day, CASE WHEN bool_or(varies) THEN sum(sxy) / sum(sxx) END AS s
+      FROM without_sets GROUP BY 1, 2),
+    errors AS (
+      SELECT location_id, count(*) AS days, CASE WHEN count(*) >= 2 AND count(s) = count(*)
+               THEN sqrt((count(*) - 1) * var_pop(s)) END AS standard_error
+      FROM without GROUP BY 1)
+    SELECT location_id, days, trips_per_degree, CASE WHEN trips_per_degree IS NOT NULL THEN standard_error END AS standard_error
+    FROM lh_zones JOIN errors USING (location_id)"""
+)
+DEMAND_FACTOR_SHARES_SQL = _with(
+    f"""{_LIKE_HOURS}, e AS (
+      SELECT (SELECT count(*) * var_pop(trips) FROM lh) AS e1, (SELECT count(*) FROM lh) AS n,
+             (SELECT sum(e) FROM (SELECT count(*) * var_pop(trips) AS e FROM lh GROUP BY location_id)) AS e2,
+             (SELECT sum(syy) FROM lh_sets) AS e3, (SELECT count(*) FROM lh_sets) AS sets,
+             (SELECT count(*) FROM lh_zones) AS zones, (SELECT count(trips_per_degree) FROM lh_zones) AS slopes,
+             (SELECT COALESCE(sum(g), 0) FROM (SELECT sum(sxy) * sum(sxy) / sum(sxx) AS g FROM lh_sets
+                                 GROUP BY location_id HAVING bool_or(varies))) AS gained),
+    listed AS (
+      SELECT 'zone' AS factor, e1 - e2 AS removed, zones - 1 AS free_values, e1, n FROM e
+      UNION ALL SELECT 'weekly_rhythm', e2 - e3, sets - zones, e1, n FROM e
+      UNION ALL SELECT 'temperature', gained, slopes, e1, n FROM e
+      UNION ALL SELECT 'rest', e3 - gained, n - sets - slopes, e1, n FROM e)
+    SELECT factor, CASE WHEN e1 > 1e-9 THEN removed / e1 END AS share, CAST(free_values AS BIGINT) AS free_values
+    FROM listed WHERE n > 0"""
+)
+COMPLETE_DEMAND_PANEL_SQL = _with(
+    """, borough_temps AS (
+      SELECT time_id, upper(boro_name) AS boro, avg(air_temp) AS borough_temp FROM reading_keys
+      WHERE air_temp IS NOT NULL AND NOT isnan(air_temp) AND boro_name IS NOT NULL GROUP BY 1, 2)
+    SELECT t.time_id, z.location_id, COALESCE(p.trips, 0) AS trips, COALESCE(v.avg_temp, b.borough_temp) AS avg_temp,
+           CASE WHEN v.avg_temp IS NOT NULL THEN 'zone' WHEN b.borough_temp IS NOT NULL THEN 'borough' ELSE 'none' END AS temp_source
+    FROM times t CROSS JOIN zones z
+    LEFT JOIN pickups p ON p.time_id = t.time_id AND p.location_id = z.location_id
+    LEFT JOIN panel v ON v.time_id = t.time_id AND v.location_id = z.location_id
+    LEFT JOIN borough_temps b ON b.time_id = t.time_id AND b.boro = upper(z.boro_name)"""
+)
+# Trips meet every hour that they overlap; the peak is looked up at each pickup and each full hour.
+TRIPS_UNDER_WAY_SQL = _with(
+    f""", under_way AS (
+      SELECT PU_location_id, greatest(PU_date, {_START}) AS b, least(DO_date, {_END}) AS e FROM staged_trips
+      WHERE DO_date > PU_date AND DO_date > {_START} AND PU_date < {_END}),
+    touched AS (
+      SELECT PU_location_id, unnest(generate_series(date_trunc('hour', b), e - INTERVAL 1 SECOND, INTERVAL 1 HOUR)) AS hour, b, e
+      FROM under_way),
+    clipped AS (SELECT PU_location_id, hour, greatest(b, hour) AS b, least(e, hour + INTERVAL 1 HOUR) AS e FROM touched),
+    moments AS (SELECT DISTINCT PU_location_id, hour, b AS moment FROM clipped),
+    at_once AS (
+      SELECT m.PU_location_id, m.hour, m.moment, count(*) AS n FROM moments m JOIN clipped c
+        ON c.PU_location_id IS NOT DISTINCT FROM m.PU_location_id AND c.hour = m.hour AND c.b <= m.moment AND c.e > m.moment
+      GROUP BY ALL),
+    peaks AS (SELECT PU_location_id, hour, max(n) AS peak FROM at_once GROUP BY ALL),
+    sums AS (
+      SELECT PU_location_id, hour, count(*) AS trips, sum(epoch(e) - epoch(b)) / 60 AS trip_minutes FROM clipped GROUP BY ALL)
+    SELECT s.hour, s.PU_location_id, trips, peak, trip_minutes FROM sums s JOIN peaks p
+      ON p.hour = s.hour AND p.PU_location_id IS NOT DISTINCT FROM s.PU_location_id"""
+)
+DEMAND_SHIFTS_SQL = _with(
+    f""", grid AS (
+      SELECT z AS PU_location_id, {_START} + INTERVAL (i) HOUR AS hour
+      FROM (SELECT DISTINCT PU_location_id AS z FROM staged_trips
+            WHERE PU_date >= {_START} AND PU_date < {_END} AND PU_location_id IS NOT NULL), range({_HOURS_IN_PERIOD}) r(i)),
+    counted AS (
+      SELECT PU_location_id, date_trunc('hour', PU_date) AS hour, count(*) AS n FROM staged_trips GROUP BY 1, 2),
+    demand AS (
+      SELECT g.PU_location_id, g.hour, COALESCE(n, 0) AS n,
+             avg(COALESCE(n, 0)) OVER (PARTITION BY g.PU_location_id, dayofweek(g.hour), hour(g.hour)) AS usual
+      FROM grid g LEFT JOIN counted c ON c.PU_location_id = g.PU_location_id AND c.hour = g.hour),
+    drifts AS (SELECT *, abs(sum(n - usual) OVER (PARTITION BY PU_location_id ORDER BY hour)) AS drift FROM demand),
+    furthest AS (SELECT PU_location_id, max(drift) AS most, sum(n) AS pickups FROM drifts GROUP BY 1),
+    shifts AS (
+      SELECT d.PU_location_id, most, pickups, CASE WHEN most > 1e-6 THEN min(hour) + INTERVAL 1 HOUR END AS shift_hour
+      FROM drifts d JOIN furthest f ON f.PU_location_id = d.PU_location_id AND drift >= most - 1e-6
+      GROUP BY d.PU_location_id, most, pickups)
+    SELECT s.PU_location_id, shift_hour,
+           sum(n) FILTER (WHERE hour < shift_hour) / sum(usual) FILTER (WHERE hour < shift_hour) AS level_before,
+           sum(n) FILTER (WHERE hour >= shift_hour) / sum(usual) FILTER (WHERE hour >= shift_hour) AS level_after,
+           CASE WHEN most > 1e-6 THEN most / sqrt(pickups) ELSE 0.0 END AS strength
+    FROM shifts s JOIN demand d ON d.PU_location_id = s.PU_location_id GROUP BY s.PU_location_id, shift_hour, most, pickups"""
+)
+_FINITE_READINGS = """, finite AS (
+      SELECT *, date + INTERVAL (hour) HOUR AS moment FROM period_readings WHERE hour BETWEEN 0 AND 23 AND isfinite(air_temp))"""
+FAULTY_SENSORS_SQL = _with(
+    f"""{_FINITE_READINGS}, hourly AS (
+      SELECT upper(boro_name) AS boro_name, moment, sensor_id, avg(air_temp) AS temp FROM finite
+      WHERE boro_name IS NOT NULL GROUP BY 1, 2, 3),
+    middles AS (SELECT boro_name, moment, median(temp) AS middle FROM hourly GROUP BY 1, 2 HAVING count(*) >= 3),
+    distances AS (SELECT boro_name, sensor_id, abs(temp - middle) AS distance FROM hourly JOIN middles USING (boro_name, moment)),
+    usual AS (SELECT boro_name, median(distance) AS usual FROM distances GROUP BY 1),
+    scores AS (
+      SELECT sensor_id, boro_name, count(*) AS hours, CASE WHEN usual >= 1e-9 THEN median(distance) / usual END AS score
+      FROM distances JOIN usual USING (boro_name) GROUP BY sensor_id, boro_name, usual)
+    SELECT *, score > 4 AS faulty FROM scores"""
+)
+FILL_SENSOR_GAPS_SQL = _with(
+    f"""{_FINITE_READINGS}, measured AS (SELECT sensor_id, moment, avg(air_temp) AS temp FROM finite GROUP BY 1, 2),
+    spans AS (
+      SELECT sensor_id, unnest(generate_series(min(moment), max(moment), INTERVAL 1 HOUR)) AS moment FROM measured GROUP BY sensor_id),
+    around AS (
+      SELECT s.sensor_id, s.moment, m.temp,
+             max(m.moment) OVER (PARTITION BY s.sensor_id ORDER BY s.moment) AS before,
+             min(m.moment) OVER (PARTITION BY s.sensor_id ORDER BY s.moment DESC) AS after
+      FROM spans s LEFT JOIN measured m ON m.sensor_id = s.sensor_id AND m.moment = s.moment),
+    gaps AS (
+      SELECT a.*, b.temp AS t0, c.temp AS t1, date_diff('hour', before, after) AS steps, date_diff('hour', before, a.moment) AS step
+      FROM around a JOIN measured b ON b.sensor_id = a.sensor_id AND b.moment = before
+      JOIN measured c ON c.sensor_id = a.sensor_id AND c.moment = after)
+    SELECT sensor_id, moment AS hour,
+           CASE WHEN temp IS NOT NULL THEN temp WHEN steps <= 4 THEN t0 + (t1 - t0) * step / steps END AS air_temp,
+           CASE WHEN temp IS NOT NULL THEN 'measured' WHEN steps <= 4 THEN 'filled' ELSE 'open' END AS source
+    FROM gaps"""
+)
+DAILY_STAR_UPDATE_SQL = _with(
+    f""", star_days AS (
+      SELECT time_id // 100 AS d, 'times' AS table_name FROM times
+      UNION ALL SELECT greatest(PU_date_id, DO_date_id) // 100, 'trips' FROM fact_trips
+      UNION ALL SELECT time_id // 100, 'temperatures' FROM fact_temperatures),
+    listed AS (
+      SELECT CAST({_START} + INTERVAL (i) DAY AS DATE) AS day, table_name
+      FROM range(31) r(i), (VALUES ('times'), ('trips'), ('temperatures')) t(table_name))
+    SELECT day, l.table_name, count(d) AS rows_added FROM listed l
+    LEFT JOIN star_days s ON s.table_name = l.table_name AND d = CAST(strftime(day, '%Y%m%d') AS BIGINT) GROUP BY ALL"""
+)
+
+
+def _without_repeats(sql: str) -> str:
+    return sql.replace("FROM taxi_trips)", "FROM (SELECT DISTINCT * FROM taxi_trips))").replace(
+        "FROM sensor_readings)", "FROM (SELECT DISTINCT * FROM sensor_readings))")
+
+
+def _clean_counts(table: str, schema) -> str:
+    cells = " OR ".join(
+        f"{f.name} IS NULL" + (f" OR isnan({f.name})" if f.dataType.typeName() == "double" else "") for f in schema.fields)
+    source = _STAR_SOURCES[table]
+    return f"""SELECT '{table}' AS table_name, count(*) FILTER (WHERE NOT ({cells})) AS kept,
+      count(*) FILTER (WHERE {cells}) AS quarantined FROM {source}"""
+
+
+BUILD_CLEAN_STAR_SQL = f"""WITH clean AS ({_without_repeats(_with(" UNION ALL ".join(_clean_counts(*t) for t in _STAR)))}),
+  built AS ({_with(" UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS n FROM {_STAR_SOURCES[t]}" for t, _ in _STAR))})
+  SELECT table_name, kept, quarantined, n - kept - quarantined AS repeats_removed FROM clean JOIN built USING (table_name)"""

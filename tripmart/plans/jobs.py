@@ -44,7 +44,7 @@ from tripmart.operators.staging import stage_readings, stage_trips
 from tripmart.plans.sinks import is_committed, path_exists, read_star_table, write_star_table
 from tripmart.plans.star import Star
 from tripmart.schemas import STAR_TABLES, TRIP_FACT
-from tripmart.settings import JULY_2018, Period, run_folder
+from tripmart.settings import JULY_2018, Period
 from tripmart.sources.readers import RawInputs
 
 MANIFEST = "_run"
@@ -173,13 +173,12 @@ def restart_star_build(
     )
 
 
-def _inputs_by_month(spark: SparkSession, raw: RawInputs) -> RawInputs:
-    """Raw trips and readings kept in the shared folder, in one partition per ``input_month``.
+def _inputs_by_month(spark: SparkSession, raw: RawInputs, folder: str) -> RawInputs:
+    """Raw trips and readings kept in ``folder``, replacing earlier ones, with one partition per ``input_month``.
 
     The month is yyyyMM of the pickup or of the reading. It is NULL for trips with a time that does
     not parse, which every build reports. Readings without a date belong to no period.
     """
-    folder = run_folder(spark, "inputs_by_month")
     trip_dates = {"pickup": parse_date_time("PU_date"), "dropoff": parse_date_time("DO_date")}
     trips = raw.trips.withColumns(trip_dates).withColumn(
         "input_month", F.when(F.col("dropoff").isNotNull(), month_of("pickup"))
@@ -188,7 +187,8 @@ def _inputs_by_month(spark: SparkSession, raw: RawInputs) -> RawInputs:
     readings = readings.where(F.col("input_month").isNotNull())
 
     def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.partitionBy("input_month").parquet(f"{folder}/{name}")
+        table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("input_month").parquet(
+            f"{folder}/{name}")
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     return replace(raw, trips=stored(trips, "trips"), readings=stored(readings, "readings"))
@@ -230,8 +230,8 @@ def backfill_reconciliation(
     )
     times = dim_times(stage_readings(raw.readings), span)
     keyed = trip_hour_keys(stage_trips(raw.trips))
-    path = run_folder(spark, "backfill_reconciliation") + "/hour_pairs"
-    keyed.groupBy("PU_date_id", "DO_date_id").agg(F.count(F.lit(1)).alias("trips")).write.parquet(path)
+    path = f"{output_root.rstrip('/')}/hour_pairs"
+    keyed.groupBy("PU_date_id", "DO_date_id").agg(F.count(F.lit(1)).alias("trips")).write.mode("overwrite").parquet(path)
 
     labels = [period.start.year * 100 + period.start.month for period in periods]
     known = time_keys(times, span)
@@ -286,7 +286,7 @@ def backfill_periods(
     inputs are first written by month, so that each build scans its own months only.
     """
     periods = list(periods)
-    by_month = _inputs_by_month(spark, raw)
+    by_month = _inputs_by_month(spark, raw, f"{output_root.rstrip('/')}/_inputs_by_month")
     reports = []
     for period in periods:
         report = run_star_build(

@@ -101,6 +101,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """Names, sizes and times of all files below ``paths``, as text that changes when any of them does."""
+    jvm, seen = spark.sparkContext._jvm, []
+    for path in paths:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hadoop_path, True)
+        while files.hasNext():
+            status = files.next()
+            seen.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return "|".join(sorted(seen))
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True once Spark has committed a write job to ``path`` (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
