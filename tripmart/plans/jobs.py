@@ -44,7 +44,7 @@ from tripmart.operators.staging import stage_readings, stage_trips
 from tripmart.plans.sinks import is_committed, path_exists, read_star_table, write_star_table
 from tripmart.plans.star import Star
 from tripmart.schemas import STAR_TABLES, TRIP_FACT
-from tripmart.settings import JULY_2018, Period
+from tripmart.settings import JULY_2018, Period, work_folder
 from tripmart.sources.readers import RawInputs
 
 MANIFEST = "_run"
@@ -173,12 +173,15 @@ def restart_star_build(
     )
 
 
-def _inputs_by_month(spark: SparkSession, raw: RawInputs, folder: str) -> RawInputs:
-    """Raw trips and readings kept in ``folder``, replacing earlier ones, with one partition per ``input_month``.
+def _inputs_by_month(spark: SparkSession, raw: RawInputs, output_root: str = "") -> RawInputs:
+    """Raw trips and readings kept in the shared folder, in one partition per ``input_month``.
+
+    They replace those of the last run for the same ``output_root``.
 
     The month is yyyyMM of the pickup or of the reading. It is NULL for trips with a time that does
     not parse, which every build reports. Readings without a date belong to no period.
     """
+    folder = work_folder(spark, "inputs_by_month", output_root)
     trip_dates = {"pickup": parse_date_time("PU_date"), "dropoff": parse_date_time("DO_date")}
     trips = raw.trips.withColumns(trip_dates).withColumn(
         "input_month", F.when(F.col("dropoff").isNotNull(), month_of("pickup"))
@@ -286,7 +289,7 @@ def backfill_periods(
     inputs are first written by month, so that each build scans its own months only.
     """
     periods = list(periods)
-    by_month = _inputs_by_month(spark, raw, f"{output_root.rstrip('/')}/_inputs_by_month")
+    by_month = _inputs_by_month(spark, raw, output_root.rstrip("/"))
     reports = []
     for period in periods:
         report = run_star_build(

@@ -2,7 +2,8 @@
 
 Trips have no id, so copies are rows that agree in every column. Spark's own duplicate removal drops
 rows behind the watermark, which would lose late trips. Here each batch is compared with the trips
-remembered so far: those within 24 hours of the latest pickup seen. Older trips pass uncompared.
+remembered so far: those not more than 24 hours before most pickups of the latest batch, so that a
+single wrong time far ahead does not empty the memory. Older trips pass uncompared.
 
 A batch writes to a folder named by its number and leaves its memory in one of two places by turns.
 A batch that is repeated after a stop therefore reads the same memory and replaces its own output.
@@ -22,6 +23,8 @@ from tripmart.schemas import TRIPS
 from tripmart.settings import JULY_2018, Period
 
 REMEMBERED = timedelta(hours=24)
+# Share of a batch's pickups that lie before the time from which memory is counted back.
+FRONTIER = 0.9
 
 
 def start_unique_trips_stream(
@@ -50,7 +53,7 @@ def start_unique_trips_stream(
         new.write.mode("overwrite").parquet(written)
         new = spark.read.schema(arrived.schema).parquet(written)
         trips = new if known is None else known.unionByName(new)
-        latest = trips.agg(F.max("PU_date")).first()[0]
+        latest = arrived.agg(F.percentile_approx("PU_date", FRONTIER)).first()[0]
         if latest is not None:
             oldest = F.lit((latest - remembered).isoformat(" ")).cast("timestamp_ntz")
             trips = trips.where(F.col("PU_date") >= oldest)
