@@ -204,6 +204,34 @@ def test_filter_finds_every_count_in_blocks_of_any_size(spark, monkeypatch):
     assert scores[0].keys() == scores[1].keys() and all(abs(scores[1][i] - x) < 1e-9 for i, x in scores[0].items())
 
 
+def test_chances_after_any_word_add_up_to_one(spark, monkeypatch):
+    """Over the whole vocabulary and the unknown word, with words as unequally frequent as in prose."""
+    import numpy as np
+
+    draw = np.random.default_rng(2)
+    weights = 1 / (np.arange(8000) + 2.7)
+    texts = [" ".join(f"v{x}" for x in draw.choice(8000, 400, p=weights / weights.sum())) for _ in range(300)]
+    for frequent in (language_model.FREQUENT_WORDS, 500):
+        monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
+        model, words = language_model.fit_pairs(spark.createDataFrame([(t,) for t in texts], "text string"))
+        start = language_model.START
+        counts = {np.uint64(r.word % 2**64): r.n for r in words.collect()}
+        vocabulary = np.array([w for w in counts if w != start], np.uint64)
+
+        def seen(hashes):
+            return model.word_counts(hashes, model.frequent_counts(hashes), model.table.counts(hashes))
+
+        ranked = sorted(counts, key=lambda w: (-counts[w], w))
+        for before in [start, *ranked[:5], *ranked[50:400:70], *ranked[-3:]]:
+            tokens = np.stack([np.full(len(vocabulary), before), vocabulary], 1)
+            pairs = np.array([language_model.sequence_hashes(t, 2)[0] for t in tokens])
+            before_counts = np.repeat(seen(np.array([before])), len(vocabulary))
+            total = model.chances(before_counts, seen(vocabulary), model.table.counts(pairs)).sum()
+            # A word that never occurred has the chance that is left for new words.
+            total += model.chances(before_counts[:1], np.zeros(1), np.zeros(1))[0]
+            assert abs(total - 1) < 0.01, (before, counts[before], total)
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Insults are made up for the test.
     rows = [(i, f"plain words number {i % 17} of a calm text" + (" you zorgblat fool" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]

@@ -2,8 +2,10 @@
 
 Counts of words and word pairs are taken over all training texts. The filter stores a count as a
 level on a logarithmic scale: an n-gram of level q is entered q times, once per level, and a lookup
-probes level after level until one is missing. A false level needs a run of false hits, so errors
-stay small. The filter grows with its entries, so that it is equally full for any number of texts. It
+probes level after level until one is missing. Each level stands for the mean count of its n-grams,
+so that counts add up to their totals. A word pair that never occurred is found by chance at a known
+rate; a word's total allows for these false hits, so that the chances of all words after it add up to
+one, but for the rounding of counts to levels. The filter grows with its entries, so that it is equally full for any number of texts. It
 is broadcast in blocks of bounded size, and texts are looked up in one block after the other.
 """
 
@@ -29,11 +31,13 @@ HASHES = 5
 LEVEL_BASE = 1.5
 # Words whose exact counts are broadcast; the counts of all others are joined.
 FREQUENT_WORDS = 1 << 18
-# Weight of a pair's estimate: PAIR_WEIGHT * n / (n + PAIR_DOUBT) after a first word seen n times.
+# Weight of a pair's estimate: PAIR_WEIGHT * n / (n + PAIR_DOUBT + false hits) after a first word seen n times.
 PAIR_WEIGHT = 0.5
 PAIR_DOUBT = 200.0
 TEXTS_AT_A_TIME = 1000
 PAIRS_AT_A_TIME = 1 << 22
+# N-grams probed at a time; bounds the temporary arrays of a lookup.
+PROBED_AT_A_TIME = 1 << 18
 # Words to gather before each pass over the blocks, when there are several.
 WORDS_A_PASS = 1 << 21
 
@@ -101,12 +105,6 @@ def _level(n: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log(n) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
 
-def _count_at(level: np.ndarray) -> np.ndarray:
-    """The middle of the counts that share a level; 0 at level 0."""
-    low, high = np.ceil(LEVEL_BASE ** (level - 1.0) - 1e-6), np.ceil(LEVEL_BASE ** (level * 1.0) - 1e-6) - 1
-    return np.where(level > 0, (low + np.maximum(low, high)) / 2, 0.0)
-
-
 class FrequencyFilter(NamedTuple):
     """Bit arrays for words and pairs, one per segment of hashes, and the blocks that hold them."""
 
@@ -115,34 +113,44 @@ class FrequencyFilter(NamedTuple):
     block: np.ndarray
     begin: np.ndarray
     size: np.ndarray
+    # Mean count of the n-grams of each level, from 0; and how often an absent n-gram is found.
+    level_count: np.ndarray
+    false_rate: float
+
+    def counts(self, hashes: np.ndarray) -> np.ndarray:
+        """Estimated counts; 0 for n-grams that are not found."""
+        return self.level_count[np.minimum(self.levels(hashes), len(self.level_count) - 1)]
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         found = np.zeros(len(hashes), np.int64)
-        segment = _segment(hashes, len(self.block))
-        owner = self.block[segment]
+        owner = self.block[_segment(hashes, len(self.block))]
         for number, block in enumerate(self.blocks):
-            alive = np.flatnonzero(owner == number)
-            if not len(alive):
+            here = np.flatnonzero(owner == number)
+            if not len(here):
                 continue
             bits = block.value
-            level = 1
-            while len(alive):
-                at = segment[alive]
-                seed, step = _seeds(hashes[alive], level)
-                begin, size = self.begin[at], self.size[at]
-                for i in range(HASHES):
-                    place = begin + _bit_place(seed, step, i, size)
-                    there = np.flatnonzero((bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1)
-                    # Most absent entries are found out by the first bits.
-                    alive, seed, step, begin, size = (x[there] for x in (alive, seed, step, begin, size))
-                found[alive] = level
-                level += 1
+            for low in range(0, len(here), PROBED_AT_A_TIME):
+                self._probe(bits, hashes, here[low : low + PROBED_AT_A_TIME], found)
             if len(self.blocks) > 1:
                 # A broadcast keeps its value once it is read; without this, all blocks would add up.
                 del bits
                 vars(block).pop("_value", None)
         return found
 
+    def _probe(self, bits: np.ndarray, hashes: np.ndarray, alive: np.ndarray, found: np.ndarray) -> None:
+        level = 1
+        while len(alive):
+            at = _segment(hashes[alive], len(self.block))
+            seed, step = _seeds(hashes[alive], level)
+            begin, size = self.begin[at], self.size[at]
+            for i in range(HASHES):
+                place = begin + _bit_place(seed, step, i, size)
+                there = np.flatnonzero((bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1)
+                # Most absent entries are found out by the first bits.
+                alive, seed, step, begin, size = (x[there] for x in (alive, seed, step, begin, size))
+            found[alive] = level
+            level += 1
+
 
 def _segment(hashes: np.ndarray, segments: int) -> np.ndarray:
     """The top bits of each hash; ``segments`` is a power of two."""
@@ -173,7 +181,9 @@ def build_filter(words: DataFrame, pairs: DataFrame, segments: int) -> Frequency
         order = np.argsort(hashes, kind="stable")
         hashes, n = hashes[order], n[order]
         first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-        hashes, level = hashes[first], _level(np.add.reduceat(n, first))
+        n = np.add.reduceat(n, first)
+        hashes, level = hashes[first], _level(n)
+        seen, total = np.bincount(level), np.bincount(level, n)
         size = -(-int(level.sum()) * BITS_PER_ENTRY // 64) * 64
         bits = np.zeros(size, bool)
         for q in range(1, int(level.max()) + 1):
@@ -181,15 +191,25 @@ def build_filter(words: DataFrame, pairs: DataFrame, segments: int) -> Frequency
             seed, step = _seeds(hashes, q)
             for i in range(HASHES):
                 bits[_bit_place(seed, step, i, np.uint64(size))] = True
-        return pd.DataFrame({"segment": [int(key[0])], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+        return pd.DataFrame({
+            "segment": [int(key[0])], "bits": [np.packbits(bits, bitorder="little").tobytes()], "ones": [int(bits.sum())],
+            "seen": [seen.tolist()], "total": [total.astype(np.int64).tolist()]})
 
     parts = checkpointed(
-        words.select("word", "n").mapInArrow(pack, PACKED).union(pairs).groupBy("segment").applyInPandas(fill, "segment int, bits binary"))
+        words.select("word", "n").mapInArrow(pack, PACKED).union(pairs).groupBy("segment").applyInPandas(
+            fill, "segment int, bits binary, ones long, seen array<long>, total array<long>"))
+    sums = parts.select(F.posexplode(F.arrays_zip("seen", "total"))).groupBy("pos").agg(
+        F.sum("col.seen").alias("seen"), F.sum("col.total").alias("total")).orderBy("pos").collect()
+    level_count = np.zeros(max((row.pos for row in sums), default=0) + 1)
+    for pos, seen, total in sums:
+        # A level without n-grams has the count of the one below, plus one.
+        level_count[pos] = total / seen if seen else level_count[pos - 1] + 1 if pos else 0
+    filled = parts.agg(F.sum("ones") / (8 * F.sum(F.octet_length("bits")))).first()[0] or 0.0
     context = words.sparkSession.sparkContext
     blocks: list[Broadcast] = []
     block, begin, size = np.full(segments, -1), np.zeros(segments, np.uint64), np.ones(segments, np.uint64)
     held: list[bytes] = []
-    for segment, bits in parts.toLocalIterator():
+    for segment, bits in parts.select("segment", "bits").toLocalIterator():
         if held and sum(map(len, held)) + len(bits) > BLOCK_BYTES:
             blocks.append(context.broadcast(np.frombuffer(b"".join(held), np.uint8)))
             held = []
@@ -197,7 +217,56 @@ def build_filter(words: DataFrame, pairs: DataFrame, segments: int) -> Frequency
         held.append(bytes(bits))
     if held:
         blocks.append(context.broadcast(np.frombuffer(b"".join(held), np.uint8)))
-    return FrequencyFilter(blocks, block, begin, size)
+    return FrequencyFilter(blocks, block, begin, size, level_count, filled**HASHES)
+
+
+class PairModel(NamedTuple):
+    """Chances of words after words: exact counts of frequent words, and the filter for all else."""
+
+    table: FrequencyFilter
+    # Hashes and counts of the most frequent words, sorted by hash; all words if there are few.
+    frequent: Broadcast
+    n_tokens: int
+    n_words: int
+    n_texts: int
+    # Chance that the next word is new: the share of words seen once, as Good and Turing estimate it.
+    unseen: float
+
+    def frequent_counts(self, words: np.ndarray) -> np.ndarray:
+        """Exact counts of frequent words, 0 for all others."""
+        common, n = self.frequent.value
+        if not len(common):
+            return np.zeros(len(words), np.int64)
+        at = np.minimum(np.searchsorted(common, words.view(np.int64)), len(common) - 1)
+        return np.where(common[at] == words.view(np.int64), n[at], 0)
+
+    def word_counts(self, words: np.ndarray, exact: np.ndarray, estimated: np.ndarray) -> np.ndarray:
+        counts = exact if self.n_words <= FREQUENT_WORDS else np.where(exact > 0, exact, estimated)
+        return np.where(words == START, self.n_texts, counts)
+
+    def chances(self, before: np.ndarray, after: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Chance of each word, from the counts of the word before, of itself and of both together."""
+        single = np.where(after > 0, (1 - self.unseen) * after / max(self.n_tokens, 1), self.unseen)
+        # Any word of the vocabulary may be found after ``before`` by chance.
+        total = before + self.table.false_rate * self.n_words
+        weight = PAIR_WEIGHT * before / (total + PAIR_DOUBT)
+        return weight * np.minimum(1, pairs / np.maximum(total, 1)) + (1 - weight) * single
+
+
+def fit_pairs(training: DataFrame) -> tuple[PairModel, DataFrame]:
+    """The model of the texts in ``training`` (one column), and the exact counts of all their words."""
+    spark = training.sparkSession
+    segments = 1 << (4 * shuffle_partitions(spark) - 1).bit_length()
+    words = checkpointed(count_words(training))
+    is_start = F.col("word") == F.lit(int(START.astype(np.int64)))
+    n_texts, n_tokens, n_words, n_once = words.agg(
+        F.coalesce(F.sum(F.when(is_start, F.col("n"))), F.lit(0)), F.coalesce(F.sum(F.when(~is_start, F.col("n"))), F.lit(0)),
+        F.count_if(~is_start), F.count_if(~is_start & (F.col("n") == 1))).first()
+    table = build_filter(words, count_pairs(training, segments), segments)
+    frequent = words.where(~is_start).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
+    exact = spark.sparkContext.broadcast((frequent["word"].to_numpy(), frequent["n"].to_numpy()))
+    unseen = min(max(n_once, 1) / n_tokens, 0.5) if n_tokens else 1.0
+    return PairModel(table, exact, n_tokens, n_words, n_texts, unseen), words
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -206,23 +275,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     Returns one row per row of ``docs``: doc_id, held_out, n_tokens, n_known, train_tokens,
     base_score (single words with add-one smoothing, exact counts) and score (the pair model).
     Unknown words form one class. Null texts are empty and have only their end. Without training
-    texts every token is unknown.
+    texts every token is unknown. Repeated rows get equal scores; other columns are ignored, and an
+    empty table gives an empty result.
     """
-    spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = docs.where("NOT held_out").select("text")
-    segments = 1 << (4 * shuffle_partitions(spark) - 1).bit_length()
-    words = checkpointed(count_words(training))
-    start = F.lit(int(START.astype(np.int64)))
-    n_tokens, n_words, n_once = words.where(F.col("word") != start).agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
-    table = build_filter(words, count_pairs(training, segments), segments)
-    frequent = words.where(F.col("word") != start).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
-    exact = spark.sparkContext.broadcast((frequent["word"].to_numpy(), frequent["n"].to_numpy()))
-    del frequent
-    # Chance that the next word is new: the share of words seen once, as Good and Turing estimate it.
-    unseen = min(max(n_once, 1) / n_tokens, 0.5) if n_tokens else 1.0
-    denominator = n_tokens + n_words + 1
+    model, words = fit_pairs(docs.where("NOT held_out").select("text"))
+    n_tokens, denominator = model.n_tokens, model.n_tokens + model.n_words + 1
 
     def passes(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]]:
         """Texts to look up together: as few as possible, unless each pass has to read several blocks."""
@@ -231,30 +289,25 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             for low, tokens, starts in _sequences(batch.column(1)):
                 held.append((batch.slice(low, TEXTS_AT_A_TIME), tokens, starts))
                 n += len(tokens)
-                if len(table.blocks) < 2 or n > WORDS_A_PASS:
+                if len(model.table.blocks) < 2 or n > WORDS_A_PASS:
                     yield held
                     held, n = [], 0
         if held:
             yield held
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, common_n = exact.value
         for held in passes(batches):
             coded = [pd.factorize(tokens) for _, tokens, _ in held]
             wanted = [x for (_, distinct), (_, tokens, starts) in zip(coded, held) for x in (distinct, _pairs(tokens, starts))]
-            counts = np.split(_count_at(table.levels(np.concatenate(wanted))), np.cumsum([len(x) for x in wanted])[:-1])
+            counts = np.split(model.table.counts(np.concatenate(wanted)), np.cumsum([len(x) for x in wanted])[:-1])
             for (part, tokens, starts), (codes, distinct), seen, joint in zip(held, coded, counts[::2], counts[1::2]):
                 inner = np.ones(len(tokens), bool)
                 inner[starts[:-1]] = False
                 before, after = codes[:-1][inner[1:]], codes[inner]
-                single = np.where(seen > 0, (1 - unseen) * seen / max(n_tokens, 1), unseen)
-                context = seen[before]
-                weight = PAIR_WEIGHT * context / (context + PAIR_DOUBT)
-                chance = weight * np.minimum(1, joint / np.maximum(context, 1)) + (1 - weight) * single[after]
-                at = np.minimum(np.searchsorted(common, distinct.view(np.int64)), max(len(common) - 1, 0))
-                hit = common[at] == distinct.view(np.int64) if len(common) else np.zeros(len(distinct), bool)
-                exact_n = np.where(hit, common_n[at] if len(common) else 0, 0)
-                log_n, known = np.log10(exact_n + 1.0)[after], hit[after]
+                exact = model.frequent_counts(distinct)
+                seen = model.word_counts(distinct, exact, seen)
+                chance = model.chances(seen[before], seen[after], joint)
+                log_n, known = np.log10(exact + 1.0)[after], (exact > 0)[after]
                 ends = starts - np.arange(len(starts))
                 rest = distinct.view(np.int64)[after][~known]
                 rest_ends = np.r_[0, np.cumsum(~known)][ends]

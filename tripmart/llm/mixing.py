@@ -79,11 +79,13 @@ def mix_sources(
     gives weights by level and name, 1 where none is given. A leaf is read at most ``most_epochs``
     times. Without ``total_tokens`` the result is as large as the input. Tokens are words.
 
-    Returns the columns of ``docs`` and ``epoch``, from 0. A document that crosses the end of a
+    Returns the columns of ``docs`` and ``epoch``, from 0, which replaces a column of this name. An
+    empty table gives an empty result. A document that crosses the end of a
     budget is included. Null and empty names are one node. Texts without words follow their leaf's
     order at no cost. Rows that are equal in doc_id and text are taken or left together.
     """
     names = list(levels)
+    columns = [c for c in docs.columns if c.lower() != "epoch"]
     tree = {f"_{name}": F.coalesce(column.cast("string"), F.lit("")) for name, column in levels.items()}
     identity = F.xxhash64("doc_id", "text")
     sizes = checkpointed(docs.select(
@@ -112,11 +114,12 @@ def mix_sources(
     chosen = checkpointed(budgets.join(ends, names, "left").select(
         *[F.col(name).alias(f"_{name}") for name in names], F.col("epochs").alias("_epochs"), F.coalesce("last_place", F.lit(-1)).alias("_last_place")))
     chosen = F.broadcast(chosen) if chosen.count() <= BROADCAST_LEAVES else chosen
-    partial = (_order(seed, F.col("_epochs"), identity) <= F.col("_last_place")).cast("long")
+    partial = (_order(seed, F.col("_epochs"), F.col("_identity")) <= F.col("_last_place")).cast("long")
+    # Rows travel whole, so that their columns cannot meet those of the tree.
+    rows = docs.select(F.struct(*columns).alias("row"), identity.alias("_identity"), *[c.alias(name) for name, c in tree.items()])
     return (
-        docs.withColumns(tree).join(chosen, list(tree))
-        .withColumn("_times", F.col("_epochs") + partial).where("_times > 0")
-        .select(*docs.columns, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_times") - 1)).alias("epoch"))
+        rows.join(chosen, list(tree)).withColumn("_times", F.col("_epochs") + partial).where("_times > 0")
+        .select("row.*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_times") - 1)).alias("epoch"))
     )
 
 

@@ -10,8 +10,8 @@ One hash function orders the shingles of a document, and its sketch keeps the sm
 5. Members of long lists that are still in different components are compared in blocks on their
    full sets, so that a long list loses no link either.
 
-A pair at the threshold is missed only when its sketches share far fewer values than expected,
-about once in 100,000 pairs with the default sketch size.
+A pair at the threshold is missed only when its sketches share less than half of their values, about
+once in 100,000 pairs with the default sketch size. No step has a limit on partners or candidates.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
 from tripmart.llm.shared import checkpointed, read_table
-from tripmart.llm.words import mix, shingle_sets
+from tripmart.llm.words import mix, shingle_sets, text_slices
 
 SKETCH_SIZE = 32
 # Share of sketch values that a pair must have in common to be looked at; five deviations below
@@ -34,16 +34,15 @@ SKETCH_SIZE = 32
 LEAST_OVERLAP = 0.5
 # Lists up to this length emit their pairs.
 SHORT_LIST = 32
-# Long-list values under which a document is looked up, and documents per compared block.
-BLOCK_KEYS = 6
-BLOCK_ROWS = 512
+# Shingles of all documents in a compared block; bounds the memory of a comparison.
+BLOCK_SHINGLES = 250_000
 
 
 def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Per row: set size, a 128-bit identity of the shingle set, and the sketch."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
             sets = shingle_sets(batch.column(1), shingle_words)
             with np.errstate(over="ignore"):
                 sums = [np.array([s.sum(), mix(s).sum()], np.uint64).view(np.int64) for s in sets]
@@ -62,7 +61,7 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
             sets = [s.tobytes() for s in shingle_sets(batch.column(1), shingle_words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
@@ -120,18 +119,19 @@ def _between_components(pairs: DataFrame, components: DataFrame) -> DataFrame:
 def _block_links(crowded: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links inside long lists between documents of different components.
 
-    ``crowded`` (value, doc_id) names the long lists to look through. In each list the documents
-    outside its largest component are compared with all others, block by block.
+    ``crowded`` (value, doc_id, n_shingles) names the long lists to look through. In each list the
+    documents outside its largest component are compared with all others, block by block.
     """
     rows = crowded.join(components.toDF("doc_id", "component"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    parts = rows.groupBy("value", "component").agg(F.count(F.lit(1)).alias("n"))
+    # A document that fills a block by itself is a block of its own.
+    parts = rows.groupBy("value", "component").agg(F.sum("n_shingles").alias("n"))
     lists = (
         parts.groupBy("value")
         .agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("main"))
         .where("n > most")
-        .select("value", "main", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"),
-                F.ceil((F.col("n") - F.col("most")) / BLOCK_ROWS).cast("int").alias("query_blocks"))
+        .select("value", "main", F.ceil(F.col("n") / BLOCK_SHINGLES).cast("int").alias("blocks"),
+                F.ceil((F.col("n") - F.col("most")) / BLOCK_SHINGLES).cast("int").alias("query_blocks"))
     )
     rows = rows.join(lists, "value").join(sets, "doc_id")
     place = F.xxhash64("doc_id")
@@ -209,7 +209,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .where(F.col("overlap") + F.col("crowded") >= least).select("a", "b")
     )
     # Long lists: documents that could share nothing else meet the hub of each list.
-    dense = crowding.where(F.col("crowded") >= least).select("doc_id", "centrality")
+    # Two documents with ``least`` values in common share one of the first that remain after leaving out one less.
+    dense = crowding.where(F.col("crowded") >= least).select(
+        "doc_id", "centrality", (F.col("crowded") - least + 1).alias("looked_up"))
     crowded = checkpointed(shared.where(F.col("length") > SHORT_LIST).select("value", "doc_id").join(dense, "doc_id"))
     hubs = crowded.groupBy("value").agg(
         F.max_by("doc_id", F.struct("centrality", -F.col("doc_id"))).alias("hub"))
@@ -227,8 +229,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = links.union(_confirmed(_between_components(pairs, components), sets, percent))
     components = connected_components(links)
     by_value = Window.partitionBy("doc_id").orderBy("value")
-    looked_up = crowded.withColumn("place", F.row_number().over(by_value)).where(F.col("place") <= BLOCK_KEYS)
-    more = _block_links(looked_up.select("value", "doc_id"), components, sets, percent)
+    looked_up = crowded.withColumn("place", F.row_number().over(by_value)).where("place <= looked_up")
+    sizes = sets.select("doc_id", (F.octet_length("shingles") / 8).cast("long").alias("n_shingles"))
+    more = _block_links(looked_up.select("value", "doc_id").join(sizes, "doc_id"), components, sets, percent)
     components = connected_components(components.toDF("a", "b").union(more))
 
     members = classes.join(components, F.col("first_id") == F.col("node"), "left").select(

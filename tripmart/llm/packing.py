@@ -9,7 +9,7 @@ half empty, so a few open sequences per group are all that can still be merged.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.shared import checkpointed, read_table
+from tripmart.llm.shared import checkpointed, read_table, set_aside
 
 SEQUENCE_TOKENS = 2048
-END_OF_DOCUMENT = 0
+# The id that closes a document is 0.
 GROUP_PIECES = 20_000
 OPEN_SEQUENCES = 64
 MERGED_GROUPS = 16
@@ -28,68 +28,85 @@ MERGED_GROUPS = 16
 CACHED_WORDS = 600_000
 
 
-_tokenizers: dict[str, tuple[object, dict[bytes, bytes]]] = {}
+_word_ids: dict[tuple[str, int], WordIds] = {}
 
 
-def _encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
-    """Encode texts to little-endian 32-bit ids, remembering words for later texts and tasks.
+def _letters_of_bytes() -> dict[int, int]:
+    """The letter that byte-level vocabularies write for each byte: itself if visible, else one from 256 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: byte for byte in visible} | {byte: 256 + i for i, byte in enumerate(hidden)}
 
-    The tokenizer must treat white space as a border and drop it, so that the ids of a text are
-    those of its words in order; it must also lower-case, so that fewer words need remembering.
+
+class WordIds(dict):
+    """Token ids of words, each word encoded when it is first asked for.
+
+    The tokenizer must take white space as a border and drop it, so that the ids of a text are those
+    of its words in order. Names of special tokens in a text are ordinary text.
     """
-    from tokenizers import Tokenizer
 
-    if tokenizer_file not in _tokenizers:
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        _tokenizers[tokenizer_file] = tokenizer, {}
-    tokenizer, known = _tokenizers[tokenizer_file]
-
-    def learn(words: list[bytes]) -> None:
-        """Encode words as one line and hand each the ids that begin inside it."""
-        texts = [word.decode() for word in words]
-        line = tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        starts = np.cumsum([0] + [len(text) + 1 for text in texts])
-        ids = np.array(line.ids, "<u4")
-        ends = np.searchsorted(np.array([begin for begin, _ in line.offsets], np.int64), starts)
-        known.update((word, ids[a:b].tobytes()) for word, a, b in zip(words, ends[:-1], ends[1:]))
-
-    def encode(texts: list[bytes]) -> list[bytes]:
-        split = [text.lower().split() for text in texts]
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = list({word for words in split for word in words if word not in known})
-        for low in range(0, len(new), 5000):
-            learn(new[low : low + 5000])
-        return [b"".join([known[word] for word in words]) for words in split]
-
-    return encode
-
-
-def token_pieces(docs: DataFrame, tokenizer_file: str, most_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Token ids of each text, closed by one end id and cut into pieces of ``most_tokens``.
-
-    Returns doc_id, piece (from 0), start, length and ids (little-endian unsigned 32-bit). Only
-    texts longer than a sequence are cut. Null and empty texts are one piece with the end id.
+    def __init__(self, tokenizer_file: str, id_bytes: int) -> None:
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.encode_special_tokens = True
+        self.model, self.kind = self.tokenizer.model, f"<u{id_bytes}"
+        self.letters = _letters_of_bytes()
+        # Runs of letters skip the tokenizer's other steps if it has the usual ones for byte-level words.
+        probe = "caf\u00e9"
+        self.plain = [t.id for t in self._merged(probe)] == self.tokenizer.encode(probe, add_special_tokens=False).ids
+
+    def _merged(self, word: str) -> list:
+        return self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self.plain and len(word) > 1 and word[-1:] in b".,;:!?" and text[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        elif self.plain and text.isalpha() and max(text) <= "\u00ff":
+            ids = np.array([token.id for token in self._merged(text.lower())], self.kind).tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+        self[word] = ids
+        return ids
+
+
+def _encode(texts: list[bytes], tokenizer_file: str, id_bytes: int) -> list[bytes]:
+    """Little-endian ids of each text; words are remembered for later texts and tasks."""
+    key = tokenizer_file, id_bytes
+    if key not in _word_ids:
+        _word_ids[key] = WordIds(*key)
+    known = _word_ids[key]
+    if len(known) > CACHED_WORDS:
+        known.clear()
+    return [b"".join(map(known.__getitem__, text.lower().split())) for text in texts]
+
+
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, most_tokens: int = SEQUENCE_TOKENS, id_bytes: int = 4
+) -> DataFrame:
+    """Token ids of each text, closed by the id 0 and cut into pieces of ``most_tokens``.
+
+    Returns doc_id, piece (from 0), start, length and ids (little-endian, unsigned, ``id_bytes``
+    each). Only texts longer than a sequence are cut. Null and empty texts are one piece with the end id.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = _encoder(tokenizer_file)
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        end, most_bytes = bytes(id_bytes), id_bytes * most_tokens
         for batch in batches:
             for low in range(0, len(batch), 200):
                 part = batch.slice(low, 200)
                 texts = [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in part.column(1)]
                 rows = [
-                    (row, at // (4 * most_tokens), at // 4, ids[at : at + 4 * most_tokens])
-                    for row, ids in enumerate(x + end for x in encode(texts))
-                    for at in range(0, len(ids), 4 * most_tokens)
+                    (row, at // most_bytes, at // id_bytes, ids[at : at + most_bytes])
+                    for row, ids in enumerate(x + end for x in _encode(texts, tokenizer_file, id_bytes))
+                    for at in range(0, len(ids), most_bytes)
                 ]
                 owner, piece, start, ids = zip(*rows)
                 yield pa.RecordBatch.from_arrays([
                     part.column(0).take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                    pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
+                    pa.array([len(x) // id_bytes for x in ids], pa.int64()), pa.array(ids, pa.binary()),
                 ], ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -125,10 +142,12 @@ def pack(pieces: DataFrame, most_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Place ``pieces`` in as few sequences of ``most_tokens`` as best fit finds.
 
     ``pieces`` needs ``length``, from 1 to ``most_tokens``; all its columns return with sequence_id
-    and offset. Offsets of a sequence are gapless from 0. Equal rows are placed one by one.
+    and offset, which replace columns of these names. Offsets of a sequence are gapless from 0. Equal
+    rows are placed one by one; an empty table gives an empty result.
     """
     spark = pieces.sparkSession
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
+    pieces, back = set_aside(pieces, "_group", "_fill", "_open")
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.select(*columns).schema)
 
@@ -170,18 +189,38 @@ def pack(pieces: DataFrame, most_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
         left = merged.where("open AND shift = 0").select("bin", "fill", "group")
     return placed.join(moves, F.col("sequence_id") == F.col("from_bin"), "left").select(
         *columns, F.coalesce("final_bin", "sequence_id").alias("sequence_id"),
-        (F.col("offset") + F.coalesce("moved", F.lit(0))).alias("offset"))
+        (F.col("offset") + F.coalesce("moved", F.lit(0))).alias("offset")).withColumnsRenamed(back)
+
+
+def _widened(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with 32 instead of 16 bits per id."""
+    at = pieces.columns.index("ids")
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(x.as_buffer(), "<u2").astype("<u4").tobytes() for x in batch.column(at)]
+            yield batch.set_column(at, "ids", pa.array(ids, pa.binary()))
+
+    return pieces.mapInArrow(widen, pieces.schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """The pieces of all documents with their token ids, each with its sequence and its offset there.
 
-    The ids of a sequence are those of its pieces in the order of their offsets.
+    Returns doc_id, piece, start, length, ids (little-endian, unsigned, 32 bits), sequence_id and offset;
+    other columns of ``docs`` are ignored. The ids of a sequence are those of its pieces in the order of
+    their offsets. Repeated rows are packed one by one; an empty table gives an empty result.
     """
+    from tokenizers import Tokenizer
+
+    # Ids of small vocabularies are stored and shuffled in half the space.
+    narrow = Tokenizer.from_file(tokenizer_file).get_vocab_size() <= 1 << 16
     # The number of a row is final once it is stored. Only lengths are packed; the ids are joined to their places.
-    pieces = checkpointed(token_pieces(docs, tokenizer_file).withColumn("row", F.monotonically_increasing_id()))
+    pieces = checkpointed(
+        token_pieces(docs, tokenizer_file, id_bytes=2 if narrow else 4).withColumn("row", F.monotonically_increasing_id()))
     places = pack(pieces.select("row", "length")).select("row", "sequence_id", "offset")
-    return pieces.join(places.hint("shuffle_hash"), "row").drop("row")
+    packed = pieces.join(places.hint("shuffle_hash"), "row").drop("row")
+    return _widened(packed) if narrow else packed
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

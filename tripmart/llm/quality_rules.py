@@ -13,10 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.shared import read_table
+from tripmart.llm.shared import read_table, set_aside
 
 BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
+WORKING = ("_text", "_words", "_lines", "_hashes", "_windows", "_bits", "_packed", "_places", "_upper", "_stop_words")
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW_WORDS = 5
 
@@ -25,7 +26,7 @@ STOP_WORDS = (
     "a", "and", "as", "at", "by", "for", "in", "is", "it", "of", "on", "that", "the", "this", "to", "was", "with",
     "dans", "de", "des", "du", "en", "et", "la", "le", "les", "qui", "un", "une",
     "auf", "das", "dem", "den", "der", "die", "ein", "ist", "mit", "nicht", "und", "von", "zu",
-    "asíque", "con", "del", "el", "los", "no", "por", "que", "se", "y",
+    "con", "del", "el", "los", "no", "por", "que", "se", "y",
 )
 
 
@@ -44,7 +45,7 @@ RULES = (
     Rule("symbols_per_word", None, 0.1),
     Rule("duplicate_line_share", None, 0.5),
     Rule("upper_case_share", None, 0.4),
-    Rule("words_without_stop_word", None, 40),
+    Rule("stop_word_share", 0.025, None),
 )
 
 
@@ -91,8 +92,14 @@ def measure_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the measures that rules can bound; a null text counts as empty.
 
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and the derived shares. Columns
-    of ``docs`` with these names are replaced, all others stay.
+    of ``docs`` with these names are replaced, all others stay. Repeated rows get equal measures, an
+    empty table gives an empty result.
+
+    ``stop_word_share`` counts one stop word more than there are, so that short texts without any,
+    such as headlines, are not judged by them.
     """
+    docs, back = set_aside(docs, *WORKING)
+    text_col = next((free for free, name in back.items() if name == text_col), text_col)
     trimmed = F.btrim(F.coalesce(F.col(text_col), F.lit("")), F.lit(BLANKS))
     text, words, lines = F.col("_text"), F.col("_words"), F.col("_lines")
     no_words = F.expr("CAST(array() AS array<string>)")
@@ -109,7 +116,7 @@ def measure_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_lines": F.size(lines).cast("long"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
         "_upper": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "_stop_words": F.size(F.array_intersect(words, F.array(*map(F.lit, STOP_WORDS)))),
+        "_stop_words": F.regexp_count(text, F.lit(rf"(?iu)(?<!\S)(?:{'|'.join(STOP_WORDS)})(?!\S)")),
     })
     counted = counted.withColumns({
         "repeated_word_share": _share(F.col("n_repeat_words"), F.col("n_words")),
@@ -117,9 +124,9 @@ def measure_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "symbols_per_word": _share(F.col("n_symbols"), F.col("n_words")),
         "duplicate_line_share": _share(F.col("n_dup_lines"), F.col("n_lines")),
         "upper_case_share": _share(F.col("_upper"), F.col("word_chars")),
-        "words_without_stop_word": F.when(F.col("_stop_words") == 0, F.col("n_words")).otherwise(0),
+        "stop_word_share": _share(F.col("_stop_words") + 1, F.col("n_words")),
     })
-    return counted.drop("_text", "_words", "_lines", "_hashes", "_windows", "_bits", "_packed", "_places", "_upper", "_stop_words")
+    return counted.drop(*WORKING).withColumnsRenamed(back)
 
 
 def passes(rules: Sequence[Rule] = RULES) -> Column:

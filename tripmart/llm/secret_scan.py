@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.shared import checkpointed, read_table
@@ -28,7 +28,8 @@ LONG_RUN = re.compile(r"""[A-Za-z0-9][A-Za-z0-9+/_.\-]{13,}(?:={1,2}(?![A-Za-z0-
 LEAST_RUN = 16
 NEIGHBOUR_CHARS = 48
 REDACTED = "[secret]"
-BROADCAST_CHARACTERS = 32_000_000
+# Places of credentials that are broadcast to the texts, 16 bytes each.
+BROADCAST_PLACES = 2_000_000
 
 # Words beside a credential, words beside other identifiers, and words inside readable names.
 SECRET_WORDS = ("api", "auth", "authorization", "bearer", "credential", "key", "pass", "passwd", "password", "private", "pwd", "secret", "token")
@@ -44,7 +45,7 @@ _WORD = re.compile(r"[a-z0-9]+")
 # A credential's name, a sign, and the value: up to the closing quote, or to white space or a separator.
 _ASSIGNED = re.compile(
     rf"""(?:{"|".join(SECRET_WORDS)})[a-z0-9_\-]{{0,40}}["']?\s{{0,4}}(?:=>|:=|[=:])\s{{0,4}}(?:(?:bearer|basic)\s{{1,4}})?"""
-    r"""(?:"([^"\n]{4,200})"|'([^'\n]{4,200})'|([^\s"',;&<>]{4,}))""", re.IGNORECASE)
+    r"""(?:"([^"\n]{4,}+)"|'([^'\n]{4,}+)'|([^\s"',;&<>]{4,}))""", re.IGNORECASE)
 
 
 def _kind(c: str) -> int:
@@ -169,21 +170,37 @@ def judge(candidates: DataFrame, forest: RandomForestClassificationModel) -> Dat
     return judged.select(*[c for c in candidates.columns if c != "features"], chance.alias("probability"), (chance >= 0.5).alias("is_secret"))
 
 
+def _without(text: Column, places: Column) -> Column:
+    """``text`` with a marker for each of the sorted ``places`` (start, end); overlapping ones share a marker."""
+    begin = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
+
+    def cut(so_far: Column, place: Column) -> Column:
+        start, end, at = place["start"], place["end"], so_far["at"]
+        between = F.substring(text, at.cast("int") + 1, (start - at).cast("int"))
+        return F.struct(
+            F.when(start < at, so_far["done"]).otherwise(F.concat(so_far["done"], between, F.lit(REDACTED))).alias("done"),
+            F.greatest(at, end).alias("at"))
+
+    return F.aggregate(places, begin, cut, lambda x: F.concat(
+        x["done"], F.substring(text, x["at"].cast("int") + 1, F.length(text))))
+
+
 def redact_secrets(docs: DataFrame, forest: RandomForestClassificationModel, path_col: str | None = None) -> DataFrame:
-    """``docs`` with every credential in ``text`` replaced by a marker; all rows and columns stay.
+    """``docs`` with every credential in ``text`` replaced by a marker where it was found; all rows and columns stay.
 
-    ``path_col`` names where a text comes from, if that is known.
+    ``path_col`` names where a text comes from, if that is known. Repeated rows are changed alike. An
+    empty table gives an empty result.
     """
+    place = F.struct("start", (F.col("start") + F.length("candidate")).alias("end"))
     found = checkpointed(
-        judge(find_candidates(docs, path_col), forest).where("is_secret").groupBy("identity").agg(F.collect_set("candidate").alias("_secrets")))
-    characters = found.agg(F.sum(F.length(F.concat_ws(" ", "_secrets")) + 32)).first()[0] or 0
-    if characters <= BROADCAST_CHARACTERS:  # else texts and findings are shuffled on the identity
+        judge(find_candidates(docs, path_col), forest).where("is_secret").groupBy("identity").agg(F.sort_array(F.collect_set(place)).alias("places")))
+    total = found.agg(F.sum(F.size("places") + 1)).first()[0] or 0
+    if total <= BROADCAST_PLACES:  # else texts and findings are shuffled on the identity
         found = F.broadcast(found)
-    joined = docs.withColumn("_identity", F.xxhash64("doc_id", "text")).join(found, F.col("_identity") == F.col("identity"), "left")
-    # Longest first, as one credential may contain another.
-    longest = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(longest, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
-    return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
+    # Rows travel whole, so that their columns cannot meet those of the findings.
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("identity")).join(found, "identity", "left")
+    text = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("places")))
+    return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:

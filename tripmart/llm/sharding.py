@@ -16,12 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.shared import checkpointed, place_among, read_table, shuffle_partitions
+from tripmart.llm.shared import checkpointed, place_among, read_table, set_aside, shuffle_partitions
 
 PROBES = 16
 # Allowed distance of a cut from its target, as a share of a shard and of a part of a shard.
 SHARD_TOLERANCE = 0.0005
 PART_TOLERANCE = 0.1
+# Equal texts stay in one shard unless that moves a cut by more than this share of a shard.
+GROUP_TOLERANCE = 0.003
+# The low bits of a key tell rows with equal texts apart.
+ROW_BITS = 24
 
 
 def _below(keys: DataFrame, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,20 +79,45 @@ def find_cuts(keys: DataFrame, shards: int, parts: int) -> tuple[list[int], list
                 high[i], rows_high[i] = int(probes[near]), rows[near]
 
 
+def keep_groups(keys: DataFrame, cuts: list[int], rows_below: list[int], shards: int, parts: int) -> tuple[list[int], list[int]]:
+    """Move cuts between shards to the nearer border of the group of equal texts that they fall into."""
+    at = [i for i in range(parts - 1, len(cuts), parts)]
+    begins = {i: cuts[i] >> ROW_BITS << ROW_BITS for i in at}
+    borders = {i: [x for x in (begins[i], begins[i] + (1 << ROW_BITS)) if x < 2**63] for i in at}
+    probes = np.unique(np.array([x for i in at for x in (cuts[i], *borders[i])], np.int64))
+    if not len(probes):
+        return cuts, rows_below
+    size, rows = (dict(zip(probes.tolist(), x.tolist())) for x in _below(keys, probes))
+    total = keys.agg(F.sum("size")).first()[0] or 0
+    cuts, rows_below = list(cuts), list(rows_below)
+    for i in at:
+        nearest = min(borders[i], key=lambda x: abs(size[x] - size[cuts[i]]))
+        if abs(size[nearest] - size[cuts[i]]) <= GROUP_TOLERANCE * total / shards:
+            cuts[i], rows_below[i] = nearest, rows[nearest]
+    return cuts, rows_below
+
+
 def shard_by_bytes(docs: DataFrame, shards: int = 8, parts: int | None = None) -> DataFrame:
     """``docs`` with ``size`` (UTF-8 bytes of the text plus 1), ``shard`` and ``slot``.
 
     Shards are numbered from 0 and have nearly equal bytes; slots number the documents of a shard
-    from 0 without gaps. ``parts`` tasks write each shard. Null texts have size 1. An empty table
-    gives an empty result; existing columns with these names are replaced.
+    from 0 without gaps. Equal texts share a shard, unless there are so many that the shards would
+    become uneven. ``parts`` tasks write each shard. Null texts have size 1. An empty table gives an
+    empty result; existing columns with these names are replaced.
     """
+    docs, back = set_aside(docs, "_part", "_key")
     parts = parts or max(1, 8 * shuffle_partitions(docs.sparkSession) // shards)
     text = F.coalesce(F.col("text"), F.lit(""))
-    by_text = F.xxhash64(text).bitwiseAND(F.lit(-(1 << 24)))
-    key = by_text.bitwiseOR(F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 24) - 1)))
+    by_text = F.xxhash64(text).bitwiseAND(F.lit(-(1 << ROW_BITS)))
+    key = by_text.bitwiseOR(F.xxhash64("doc_id").bitwiseAND(F.lit((1 << ROW_BITS) - 1)))
     size = F.octet_length(text).cast("long") + 1
-    cuts, rows_below = find_cuts(checkpointed(docs.select(key.alias("key"), size.alias("size"))), shards, parts)
-    # Cuts that coincide leave the parts between them empty.
+    keys = checkpointed(docs.select(key.alias("key"), size.alias("size")))
+    cuts, rows_below = keep_groups(keys, *find_cuts(keys, shards, parts), shards, parts)
+    # A cut between parts that a moved one has passed goes along; parts between equal cuts are empty.
+    for i in range(parts - 1, len(cuts), parts):
+        for j in range(i - parts + 1, min(i + parts, len(cuts))):
+            if (cuts[j] > cuts[i]) if j < i else (cuts[j] < cuts[i]):
+                cuts[j], rows_below[j] = cuts[i], rows_below[i]
     cuts, offsets = zip(*sorted(zip(cuts, rows_below))) if cuts else ((), ())
     bounds = [-(2**63), *cuts]
     first_rows = [0, *offsets]
@@ -97,7 +126,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, parts: int | None = None) -
     number = F.row_number().over(Window.partitionBy("_part").orderBy("_key", "doc_id"))
     before = F.lit([f - s for f, s in zip(first_rows, starts)])[F.col("_part")]
     return placed.withColumns({
-        "shard": F.floor(F.col("_part") / parts).cast("int"), "slot": (before + number - 1).cast("long")}).drop("_key", "_part")
+        "shard": F.floor(F.col("_part") / parts).cast("int"), "slot": (before + number - 1).cast("long")}
+    ).drop("_key", "_part").withColumnsRenamed(back)
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

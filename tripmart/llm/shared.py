@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +14,29 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df``, computed once and kept in the session's checkpoint folder.
 
     The files lie in the folder that ``spark.checkpoint.dir`` names, so they outlive a lost
-    executor. Only a local session without that setting gets a folder of its own.
+    executor.
     """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return df.checkpoint()
 
 
+def set_aside(df: DataFrame, *working: str) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with columns that are named like ``working`` columns renamed, and how to name them back.
+
+    Spark takes upper and lower case as equal. Without such columns ``df`` stays as it is.
+    """
+    taken, back = {c.lower() for c in df.columns}, {}
+    for name in df.columns:
+        if name.lower() in working:
+            free = f"kept{name}"
+            while free.lower() in taken:
+                free = f"{free}_"
+            taken.add(free.lower())
+            back[free] = name
+    return (df.withColumnsRenamed({name: free for free, name in back.items()}) if back else df), back
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

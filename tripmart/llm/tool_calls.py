@@ -24,7 +24,7 @@ def schema_error(value: object, schema: Mapping[str, object], where: str = "argu
     """The first way in which ``value`` breaks ``schema``: type, enum, required, properties, items."""
     kind = schema.get("type")
     number = isinstance(value, (int, float)) and not isinstance(value, bool)
-    fits = number and (kind == "number" or value == int(value)) if kind in ("number", "integer") else kind is None or isinstance(value, _TYPES[kind])
+    fits = number and (kind == "number" or value % 1 == 0) if kind in ("number", "integer") else kind is None or isinstance(value, _TYPES[kind])
     if not fits:
         return f"{where} is not of type {kind}"
     if "enum" in schema and value not in schema["enum"]:
@@ -46,8 +46,13 @@ def schema_error(value: object, schema: Mapping[str, object], where: str = "argu
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys, no white space and characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no white space and characters as they are.
+
+    Raises ``ValueError`` for what JSON cannot hold: numbers beyond a double and halves of characters.
+    """
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    text.encode()
+    return text
 
 
 def _ranked(calls: DataFrame) -> DataFrame:
@@ -115,9 +120,11 @@ def link_tool_calls(messages: DataFrame, calls: DataFrame, results: DataFrame, s
                     arguments = row["text"]
                     try:
                         arguments = json.loads(arguments or "")
+                        canonical(arguments)
                         error = schema_error(arguments, schemas[row["tool"]]) if row["tool"] in schemas else "unknown tool"
-                    except ValueError:
-                        error = "arguments are not JSON"
+                    except (ValueError, RecursionError):
+                        # Also for nesting too deep to read; the text is kept as it is.
+                        arguments, error = row["text"], "arguments are not JSON"
                     status = error or status
                     message["tool_call"] = {"id": row["call_id"], "name": row["tool"], "arguments": arguments}
                 else:

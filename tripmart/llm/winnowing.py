@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.quality_rules import BLANK_RUN, BLANKS
-from tripmart.llm.shared import place_among, read_table, shuffle_partitions
+from tripmart.llm.shared import place_among, read_table, set_aside, shuffle_partitions
 
+WORKING = ("_text", "_words", "_grams", "_mask", "_ranked", "_chosen", "_places")
 GRAM_WORDS = 5
 WINDOW_GRAMS = 5
 
@@ -22,8 +23,12 @@ def winnow(docs: DataFrame, text_col: str, to: str) -> DataFrame:
     """Add the fingerprint of ``text_col``: columns ``<to>_places`` and ``<to>_hashes``.
 
     Both are arrays in text order; a place is the index of the first word of a chosen run. A text
-    with fewer words than a run has one hash over all of them; a null or blank text has none.
+    with fewer words than a run has one hash over all of them; a null or blank text has none. Columns
+    with the names of the two results are replaced, all others stay; equal texts have equal
+    fingerprints, and an empty table gives an empty result.
     """
+    docs, back = set_aside(docs.drop(f"{to}_places", f"{to}_hashes"), *WORKING)
+    text_col = next((free for free, name in back.items() if name == text_col), text_col)
     text = F.btrim(F.coalesce(F.col(text_col), F.lit("")), F.lit(BLANKS))
     words, grams, ranked, chosen, places = (F.col(f"_{x}") for x in ("words", "grams", "ranked", "chosen", "places"))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size(grams)))) - 1
@@ -47,7 +52,7 @@ def winnow(docs: DataFrame, text_col: str, to: str) -> DataFrame:
         .withColumn("_places", F.transform(chosen, lambda x: (F.col("_mask") - x.bitwiseAND(F.col("_mask"))).cast("int")))
         .withColumn(f"{to}_hashes", F.transform(places, lambda place: grams[place]))
         .withColumnRenamed("_places", f"{to}_places")
-        .drop("_text", "_words", "_grams", "_mask", "_ranked", "_chosen")
+        .drop(*WORKING).withColumnsRenamed(back)
     )
 
 

@@ -7,8 +7,11 @@ collisions of a 64-bit hash.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes hashed at a time; bounds the temporary arrays, not the text length.
 CHUNK_BYTES = 1 << 20
@@ -23,6 +26,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose texts have at most ``most_bytes``, or one text; bounds what a task holds."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    ends, first = np.cumsum(sizes), 0
+    while first < len(batch):
+        before = int(ends[first - 1]) if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def _byte_values() -> np.ndarray:
     values = np.arange(1, 257, dtype=np.uint64)
     for upper in range(ord("A"), ord("Z") + 1):
