@@ -24,8 +24,9 @@ SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 20_000
 OPEN_SEQUENCES = 64
 MERGED_GROUPS = 16
-# Words whose ids a task remembers before it starts anew.
-CACHED_WORDS = 600_000
+# Words whose ids a task remembers before it starts anew. Spark keeps its Python processes for later
+# tasks, so this memory, about 200 bytes a word, is missing there.
+CACHED_WORDS = 150_000
 
 
 _word_ids: dict[tuple[str, int], WordIds] = {}
