@@ -35,6 +35,8 @@ LEAST_PAGES = 3
 MOST_FIXED_SHARE = 0.1
 MOST_RECORD_SHARE = 0.5
 RECORD_ROLES = 3
+# Values of all templates that are broadcast to the pages, 8 bytes each.
+BROADCAST_VALUES = 4_000_000
 
 # Elements that run inside a line of text, elements without content, and elements whose content is no text.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q "
@@ -262,6 +264,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         "page_id", "url", host.alias("host"), F.xxhash64("page_id", "url").bitwiseAND((1 << 60) - 1).alias("number"),
         F.coalesce("html", F.lit("")).alias("html"))
     templates = checkpointed(deduce_templates(checkpointed(count_roles(pages))))
+    values = templates.agg(F.sum(F.size("article") + F.size("surplus") + 4)).first()[0] or 0
+    if values <= BROADCAST_VALUES:  # else pages and templates are shuffled by host
+        templates = F.broadcast(templates)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
