@@ -25,7 +25,7 @@ from tripmart.llm.shared import checkpointed, read_table, shuffle_partitions
 from tripmart.llm.words import mix, sequence_hashes, word_hashes
 
 # Bytes of the filter that a task holds at a time.
-BLOCK_BYTES = 1 << 26
+BLOCK_BYTES = 1 << 25
 BITS_PER_ENTRY = 10
 HASHES = 5
 LEVEL_BASE = 1.5
@@ -39,7 +39,7 @@ PAIRS_AT_A_TIME = 1 << 22
 # N-grams probed at a time; bounds the temporary arrays of a lookup.
 PROBED_AT_A_TIME = 1 << 18
 # Words to gather before each pass over the blocks, when there are several.
-WORDS_A_PASS = 1 << 21
+WORDS_A_PASS = 1 << 20
 
 PACKED = "segment int, hashes binary, n binary"
 START, END = (np.uint64(x) for x in mix(np.array([1, 2], np.uint64)))
@@ -122,8 +122,8 @@ class FrequencyFilter(NamedTuple):
         return self.level_count[np.minimum(self.levels(hashes), len(self.level_count) - 1)]
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(hashes), np.int64)
-        owner = self.block[_segment(hashes, len(self.block))]
+        found = np.zeros(len(hashes), np.uint8)
+        owner = self.block.astype(np.int16)[_segment(hashes, len(self.block))]
         for number, block in enumerate(self.blocks):
             here = np.flatnonzero(owner == number)
             if not len(here):
@@ -297,7 +297,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in passes(batches):
-            coded = [pd.factorize(tokens) for _, tokens, _ in held]
+            coded = [(codes.astype(np.int32), distinct) for codes, distinct in (pd.factorize(tokens) for _, tokens, _ in held)]
             wanted = [x for (_, distinct), (_, tokens, starts) in zip(coded, held) for x in (distinct, _pairs(tokens, starts))]
             counts = np.split(model.table.counts(np.concatenate(wanted)), np.cumsum([len(x) for x in wanted])[:-1])
             for (part, tokens, starts), (codes, distinct), seen, joint in zip(held, coded, counts[::2], counts[1::2]):
