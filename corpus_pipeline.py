@@ -12,7 +12,7 @@ from tripmart.llm.mixing import WEIGHTS, mix_sources, tree_of_documents
 from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.quality_rules import keep_good_documents
-from tripmart.llm.secret_scan import example_findings, redact_secrets, train_forest
+from tripmart.llm.secret_scan import example_findings, frequent_words, redact_secrets, train_forest
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +28,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a marker; every document stays."""
-    redacted = redact_secrets(docs, train_forest(example_findings(spark)), "source")
+    words = frequent_words(docs)
+    redacted = redact_secrets(docs, train_forest(example_findings(spark, words=words)), "source", words)
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
