@@ -7,6 +7,8 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -245,6 +247,29 @@ def test_toxicity_on_held_out_texts(spark):
     assert scored.where("score < 0 OR score > 1 OR score IS NULL").count() == 0
 
 
+def test_toxicity_features_are_the_distinct_character_runs():
+    texts = ["Abcabcabcabc dé", "", None, "xy", "漢字😀 " * 9]
+    found = {low + i: set() for low, high, *_ in toxicity._grams(pa.array(texts)) for i in range(high - low)}
+    for low, _, owner, bucket in toxicity._grams(pa.array(texts)):
+        for i, b in zip(owner, bucket):
+            found[low + i].add(b)
+    for i, text in enumerate(texts):
+        padded = (text or "").lower() + "\0" * 8
+        runs = {padded[at : at + n] for n in toxicity.GRAM_SIZES for at in range(len(text or ""))}
+        assert len(found[i]) == len(runs)
+
+
+def test_calibration_finds_the_line_behind_the_labels():
+    draw = np.random.default_rng(5)
+    margins = draw.normal(-1, 2, 50_000)
+    labels = (draw.random(50_000) < 1 / (1 + np.exp(-(2.5 * margins + 1)))).astype(float)
+    slope, shift = toxicity._calibration(margins, labels)
+    assert abs(slope - 2.5) < 0.1 and abs(shift - 1) < 0.1
+    # Cleanly separated labels still give finite odds in the right order.
+    slope, shift = toxicity._calibration(np.array([-2.0, -1, 1, 2]), np.array([0.0, 0, 1, 1]))
+    assert 0 < slope < 100 and np.isfinite(shift)
+
+
 def test_secrets_are_redacted_and_look_alikes_stay(spark):
     # All values are made up for the test.
     secret, digest = "9f1c04b7aa1e5d3388c0f2d4e6b8a79013c5d7e9", "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"

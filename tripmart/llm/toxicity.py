@@ -2,7 +2,8 @@
 
 A feature is a character n-gram that a lower-cased text holds at least once. Its value is the log
 ratio of its frequency in toxic and in other texts, so the logistic model starts from what each
-n-gram says by itself and learns how far to trust it.
+n-gram says by itself and learns how far to trust it. Models of one half of the training texts score
+the other half, which shows how margins on unseen texts translate into probabilities.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.shared import checkpointed, read_table
 from tripmart.llm.words import sorted_distinct
 
-GRAM_SIZES = (3, 4, 5)
+GRAM_SIZES = (4, 6, 8)
 BUCKETS = 1 << 20
 # Labelled texts to learn from, the ones with the smallest hash of their id.
 TRAINING_TEXTS = 20_000
@@ -64,12 +65,19 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
     intercept: float
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        scores = np.empty(len(texts))
+    def margins(self, texts: pa.Array) -> np.ndarray:
+        """Log odds that each text is toxic."""
+        margins = np.empty(len(texts))
         for low, high, owner, bucket in _grams(texts, self.weights != 0):
-            margin = self.intercept + np.bincount(owner, self.weights[bucket], high - low)[: high - low]
-            scores[low:high] = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
-        return scores
+            margins[low:high] = self.intercept + np.bincount(owner, self.weights[bucket], high - low)[: high - low]
+        return margins
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        return _chance(self.margins(texts))
+
+
+def _chance(margins: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
 
 
 def _fit(rows: np.ndarray, features: np.ndarray, values: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
@@ -90,17 +98,65 @@ def _fit(rows: np.ndarray, features: np.ndarray, values: np.ndarray, labels: np.
     return weights, intercept
 
 
+def _calibration(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope and shift that turn margins on unseen texts into log odds, by damped Newton steps.
+
+    The labels are drawn slightly towards each other, so that a clean separation has a finite slope.
+    """
+    toxic = labels.sum()
+    goal = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
+    columns = np.stack([margins, np.ones(len(margins))])
+
+    def loss(line: np.ndarray) -> float:
+        odds = line @ columns
+        return float(np.sum(np.logaddexp(0, odds) - goal * odds))
+
+    line = np.array([1.0, 0.0])
+    for _ in range(50):
+        chance = _chance(line @ columns)
+        curve = (columns * (chance * (1 - chance))) @ columns.T + 1e-6 * np.eye(2)
+        step = np.linalg.solve(curve, columns @ (chance - goal))
+        while np.abs(step).max() > 1e-6 and loss(line - step) > loss(line):
+            step /= 2
+        line = line - step
+        if np.abs(step).max() <= 1e-6:
+            break
+    return float(line[0]), float(line[1])
+
+
 def train_toxicity(texts: DataFrame) -> ToxicityModel:
     """Learn from ``texts`` (text, label 0 or 1); rows without a label are left out.
 
-    The training texts are bounded by the caller. Without texts of both labels every score is the
-    share of toxic texts.
+    The training texts are bounded by the caller. If all labels are equal, every text scores that
+    label. Copies of a text are in the same half, so none is scored by a model that has seen it.
     """
-    texts = texts.where(F.col("label").isNotNull()).select("text", F.col("label").cast("int").alias("label"))
-    totals = dict(texts.groupBy("label").count().collect())
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")
+    texts = texts.where(F.col("label").isNotNull()).select("text", F.col("label").cast("int").alias("label"), half.alias("half"))
+    totals = {(row.half, row.label): row["count"] for row in texts.groupBy("half", "label").count().collect()}
+    clean, toxic = (sum(n for (_, label), n in totals.items() if label == wanted) for wanted in (0, 1))
     if not toxic or not clean:
         return ToxicityModel(np.zeros(BUCKETS), 30.0 if toxic else -30.0)
+    model = _train(texts, clean, toxic)
+    if len(totals) < 4:  # a half has only one label and teaches nothing
+        return model
+
+    unseen = []
+    for seen in (0, 1):
+        learned = texts.sparkSession.sparkContext.broadcast(_train(texts.where(F.col("half") == seen), totals[seen, 0], totals[seen, 1]))
+
+        def weigh(batches: Iterator[pa.RecordBatch], learned=learned) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([pa.array(learned.value.margins(batch.column(0))), batch.column(1)], ["margin", "label"])
+
+        unseen.append(texts.where(F.col("half") != seen).mapInArrow(weigh, "margin double, label int").toPandas())
+    margins, labels = (np.concatenate([part[name].to_numpy(float) for part in unseen]) for name in ("margin", "label"))
+    slope, shift = _calibration(margins, labels)
+    # A slope below zero would mean that the halves taught nothing that holds in the other one.
+    return ToxicityModel(model.weights * slope, model.intercept * slope + shift) if slope > 0 else model
+
+
+def _train(texts: DataFrame, clean: int, toxic: int) -> ToxicityModel:
+    """The model of ``texts`` (text, label), of which ``clean`` have label 0 and ``toxic`` label 1."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros((2, BUCKETS), np.int64)
