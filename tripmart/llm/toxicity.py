@@ -23,6 +23,8 @@ GRAM_SIZES = (4, 6, 8)
 BUCKETS = 1 << 20
 # Labelled texts to learn from, the ones with the smallest hash of their id.
 TRAINING_TEXTS = 20_000
+# Tasks that read them; each sends its own table of counts, so more tasks mean more to shuffle.
+TRAINING_TASKS = 8
 # An n-gram counts when enough training texts hold it; the most telling ones are kept.
 LEAST_TEXTS = 4
 FEATURES = 1 << 15
@@ -206,7 +208,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> Data
         .withColumn("held_out", F.coalesce(held_out, F.lit(False))).where("NOT held_out").select("doc_id", "label")
         .orderBy(F.xxhash64("doc_id"), "label").limit(TRAINING_TEXTS).dropDuplicates(["doc_id"])
     )
-    training = checkpointed(docs.join(F.broadcast(sample), "doc_id").select("text", "label"))
+    training = checkpointed(docs.join(F.broadcast(sample), "doc_id").select("text", "label")).coalesce(TRAINING_TASKS)
     model = docs.sparkSession.sparkContext.broadcast(train_toxicity(training))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
