@@ -247,6 +247,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert scored.where("score < 0 OR score > 1 OR score IS NULL").count() == 0
 
 
+def test_toxicity_of_empty_tables_and_repeated_rows(spark):
+    # Texts and labels are made up for the test.
+    docs = spark.createDataFrame([(1, "calm", 7.0), (1, "calm", 7.0), (None, "x", None)], "doc_id long, text string, score double")
+    labels = spark.createDataFrame([(1, 0), (1, 0), (None, 1)], "doc_id long, toxic int")
+    held_out = F.col("doc_id") % 4 == 2
+    assert toxicity.score_toxicity(docs.limit(0), labels, held_out).count() == 0
+    for known in (labels, labels.limit(0)):
+        rows = toxicity.score_toxicity(docs, known, held_out).collect()
+        assert len(rows) == 3 and len({r.score for r in rows}) == 1 and {r.predicted for r in rows} == {0}
+
+
 def test_toxicity_features_are_the_distinct_character_runs():
     texts = ["Abcabcabcabc dé", "", None, "xy", "漢字😀 " * 9]
     found = {low + i: set() for low, high, *_ in toxicity._grams(pa.array(texts)) for i in range(high - low)}

@@ -201,6 +201,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> Data
 
     ``labels`` (doc_id, toxic) marks some documents; those that are ``held_out`` are not learned
     from. Scores lie between 0 and 1 and depend on the text alone. Null texts count as empty.
+    Repeated rows each have a row with equal scores, other columns are ignored, and an empty table gives
+    an empty result.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     sample = (
