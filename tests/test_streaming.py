@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -119,3 +120,38 @@ def test_two_stream_join_equals_batch_panel(spark, scratch, small):
     result = streams.read_demand_temperature(spark, f"{base}/out")
     expected = analysis.demand_temperature_panel(star.temperatures, star.trips)
     assert_same_rows(result, (expected.columns, [tuple(r) for r in expected.collect()]))
+
+
+def _write_tables(folder: str, parts: int) -> None:
+    """Made-up trips and readings of one zone over six hours; each table is a file, or a folder of ``parts`` files."""
+    fares = {name: 1.0 for name in schemas.MONEY_COLUMNS}
+    trips = [{
+        "vendor_id": 1, "PU_date": f"7/1/2018 {n}:10", "DO_date": f"7/1/2018 {n}:40", "passenger_count": 1, "trip_distance": float(n),
+        "ratecode_id": 1, "store_and_fwd_flag": "N", "PU_location_id": 7, "DO_location_id": 7, "payment_type": 1, **fares} for n in range(6)]
+    readings = [{
+        "sensor_id": "s", "air_temp": 70.0 + n, "date": "7/1/2018", "hour": n, "latitude": 1.0, "longitude": 1.0, "year": 2018,
+        "install_type": "Tree", "boro_name": "North", "nta_code": "N1"} for n in range(6)]
+    zones = [{"location_id": 7, "boro_name": "North", "nta_name": "Oakwood", "service_zone": "Boro"}]
+    ntas = [{"sid": 1, "cells": [""] * 11 + ["North", "N1", "Oakwood"]}]
+    for name, rows in (("taxi_trips", trips), ("sensor_readings", readings), ("taxi_zones", zones), ("nta_rows", ntas)):
+        table = pa.Table.from_pylist(rows)
+        if not parts:
+            os.makedirs(folder, exist_ok=True)
+            pq.write_table(table, f"{folder}/{name}.parquet")
+            continue
+        os.makedirs(f"{folder}/{name}.parquet")
+        size = -(-len(rows) // parts)
+        for part in range(parts):
+            pq.write_table(table.slice(part * size, size), f"{folder}/{name}.parquet/part-{part}.parquet")
+
+
+@pytest.mark.parametrize("name", [
+    "stream_demand_temperature_join",
+])
+def test_streams_read_tables_in_several_files(spark, scratch, name):
+    found = []
+    for parts in (0, 2):
+        folder = os.path.join(scratch, f"{name}-{parts}")
+        _write_tables(folder, parts)
+        found.append(sorted(map(tuple, getattr(catalog, name)(spark, folder).collect())))
+    assert len(found[0]) == 6 and found[0] == found[1]

@@ -1,6 +1,6 @@
 """Structured Streaming versions of the star build and of hourly demand.
 
-Sources are folders of Parquet files read in arrival order (``maxFilesPerTrigger``). Lookups are
+Sources are folders of Parquet files read in arrival order, a few at a time. Lookups are
 built in batch and held fixed; a streamed reading counts by its own date and hour, so readings of
 hours never seen before are kept. The final output equals the batch result.
 
@@ -28,32 +28,46 @@ from tripmart.operators.facts import (
 )
 from tripmart.operators.joins import broadcast_times
 from tripmart.operators.staging import stage_readings, stage_trips
+from tripmart.plans.sinks import is_folder
 from tripmart.settings import JULY_2018, Period
 from tripmart.sources.readers import bind_by_position
 
+# Bytes of the files that one batch of a whole table reads; each batch has a fixed cost.
+BATCH_SIZE = 1 << 30
+
 
 def read_file_stream(
     spark: SparkSession,
     folder: str,
     declared: StructType,
     pattern: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Parquet files arriving in ``folder`` (oldest first) as a stream bound to ``declared``.
 
-    The files' own schema is taken from their footers; columns are then bound by position.
+    The files' own schema is taken from their footers; columns are then bound by position. With
+    ``files_per_batch=None`` a batch takes files up to ``BATCH_SIZE`` together.
     """
     physical = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    batch = ("maxBytesPerTrigger", BATCH_SIZE) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     stream = (
         spark.readStream.schema(physical)
         .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*batch)
         .option("latestFirst", False)
         .parquet(folder)
     )
     return bind_by_position(stream, declared)
 
 
+def read_table_stream(spark: SparkSession, folder: str, table: str, declared: StructType) -> DataFrame:
+    """One Parquet table below ``folder`` as a stream, be it a single file or a folder of part files."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    if is_folder(spark, path):
+        return read_file_stream(spark, path, declared, files_per_batch=None)
+    return read_file_stream(spark, folder, declared, f"{table}.parquet", files_per_batch=None)
+
+
 def _run(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
