@@ -147,6 +147,7 @@ def _write_tables(folder: str, parts: int) -> None:
 
 @pytest.mark.parametrize("name", [
     "stream_demand_temperature_join",
+    "stream_unique_trips",
     "stream_trip_fact",
     "stream_temperature_fact",
     "stream_hourly_demand",
