@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
 
+from tests.conftest import table_folder
 from tripmart.functions.parsing import parse_date, parse_date_time
+from tripmart.plans import catalog
 
 DATE_TIMES = [
     ("7/4/2018 13:05", datetime(2018, 7, 4, 13, 5)),
@@ -83,3 +86,16 @@ def test_results_do_not_depend_on_session_settings(spark, settings):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("parser", [parse_date, parse_date_time])
+def test_text_is_named_once(spark, parser):
+    """Filters repeat the expression for every row, so its size is what they cost."""
+    assert parser("text")._jc.toString().count("text") == 1
+
+
+@pytest.mark.parametrize("name", ["trips_under_way"])
+def test_filters_on_trip_times_stay_small(spark, name):
+    """Spark moves filters on parsed times down to the raw text and parses it there again."""
+    plan = getattr(catalog, name)(spark, table_folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"PU_date#\d+", plan)) < 40
