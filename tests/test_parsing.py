@@ -94,7 +94,7 @@ def test_text_is_named_once(spark, parser):
     assert parser("text")._jc.toString().count("text") == 1
 
 
-@pytest.mark.parametrize("name", ["trips_under_way"])
+@pytest.mark.parametrize("name", ["trips_under_way", "demand_shifts"])
 def test_filters_on_trip_times_stay_small(spark, name):
     """Spark moves filters on parsed times down to the raw text and parses it there again."""
     plan = getattr(catalog, name)(spark, table_folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
