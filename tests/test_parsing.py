@@ -99,3 +99,8 @@ def test_filters_on_trip_times_stay_small(spark, name):
     """Spark moves filters on parsed times down to the raw text and parses it there again."""
     plan = getattr(catalog, name)(spark, table_folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"PU_date#\d+", plan)) < 40
+
+
+def test_days_are_not_checked_on_raw_rows(spark):
+    plan = catalog.daily_demand_and_temperature(spark, table_folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "try_make_timestamp_ntz" in plan and "isnotnull(cast(try_make_timestamp_ntz" not in plan
