@@ -148,6 +148,21 @@ def test_trip_fact_by_pickup_zone_is_sorted_and_pruned(spark, scratch, raw):
     assert drop_offs == sorted(drop_offs, key=lambda v: (v is not None, v))
 
 
+def test_folders_get_one_file_each_however_large_the_table(spark, scratch):
+    path = os.path.join(scratch, "one-file")
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "2k")  # the table is large compared with this
+    try:
+        table = spark.range(0, 40_000, 1, 8).selectExpr("id % 5 AS a", "id % 3 AS b", "id")
+        write_partitioned(table, path, ["a", "b"])
+        assert spark.conf.get(setting) == "2k"
+    finally:
+        spark.conf.set(setting, previous)
+    back = spark.read.parquet(path)
+    assert back.count() == 40_000 and len(back.inputFiles()) == 15
+
+
 def test_write_replaces_all_partitions_under_dynamic_overwrite(spark, scratch):
     path = os.path.join(scratch, "replaced")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
