@@ -152,6 +152,19 @@ def test_packing_round_trip(docs, monkeypatch):
         assert end <= 2048
 
 
+def test_words_of_known_parts_are_not_tokenized_again():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    direct, words = Tokenizer.from_file(path), packing.WordIds(path, 2)
+    for part in ("caf\u00e9", "house", ".!!", *"0123456789"):
+        words[part.encode()]
+    words.tokenizer = None
+    for word in ("20180731", "house.!!", "caf\u00e9.!!", "unseenword.!!"):
+        want = direct.encode(word, add_special_tokens=False).ids
+        assert words[word.encode()] == b"".join(x.to_bytes(2, "little") for x in want)
+
+
 def test_packed_documents_keep_their_ids(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     # Repeated rows and a text longer than a sequence.

@@ -24,9 +24,10 @@ SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 20_000
 OPEN_SEQUENCES = 64
 MERGED_GROUPS = 16
-# Words whose ids a task remembers before it starts anew. Spark keeps its Python processes for later
-# tasks, so this memory, about 200 bytes a word, is missing there.
+# Words whose ids a task remembers. Spark keeps its Python processes for later tasks, so this memory,
+# about 200 bytes a word, is missing there. Beyond it only the first words stay, as frequent ones come early.
 CACHED_WORDS = 150_000
+KEPT_WORDS = 100_000
 
 
 _word_ids: dict[tuple[str, int], WordIds] = {}
@@ -51,23 +52,38 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.model, self.kind = self.tokenizer.model, f"<u{id_bytes}"
+        self.tokenize = self.tokenizer.model.tokenize
+        self.id_bytes = {i: i.to_bytes(id_bytes, "little") for i in self.tokenizer.get_vocab().values()}
         self.letters = _letters_of_bytes()
         # Runs of letters skip the tokenizer's other steps if it has the usual ones for byte-level words.
-        probe = "caf\u00e9"
-        self.plain = [t.id for t in self._merged(probe)] == self.tokenizer.encode(probe, add_special_tokens=False).ids
-
-    def _merged(self, word: str) -> list:
-        return self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+        self.plain = all(self._merged(probe.encode()) == self._encoded(probe) for probe in ("cafe", "caf\u00e9"))
+        # Marks at a word's end and digits are looked up by themselves if the tokenizer parts them from the rest.
+        self.marks_apart = all(
+            self._encoded("cafe" + marks) == self._encoded("cafe") + self._encoded(marks)
+            for marks in (*".,;:!?", ".!", ",!!"))
+        self.single_digits = self._encoded("0123456789") == b"".join(map(self._encoded, "0123456789"))
+
+    def _merged(self, word: bytes) -> bytes:
+        letters = word.decode("latin-1")
+        if not word.isascii():
+            letters = letters.translate(self.letters)
+        return b"".join([self.id_bytes[token.id] for token in self.tokenize(letters)])
+
+    def _encoded(self, text: str) -> bytes:
+        return b"".join([self.id_bytes[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if self.plain and len(word) > 1 and word[-1:] in b".,;:!?" and text[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        elif self.plain and text.isalpha() and max(text) <= "\u00ff":
-            ids = np.array([token.id for token in self._merged(text.lower())], self.kind).tobytes()
+        """``word`` is in lower case as far as it is ASCII."""
+        if self.plain and word.isalpha():
+            ids = self._merged(word)
+        elif self.single_digits and len(word) > 1 and word.isdigit():
+            ids = b"".join([self[word[i : i + 1]] for i in range(len(word))])
+        elif self.marks_apart and (bare := word.rstrip(b".,;:!?")) != word and bare.decode().isalpha():
+            ids = self[bare] + self[word[len(bare) :]]
+        elif self.plain and (text := word.decode()).isalpha() and max(text) <= "\u00ff":
+            ids = self._merged(text.lower().encode())
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+            ids = self._encoded(word.decode())
         self[word] = ids
         return ids
 
@@ -79,7 +95,8 @@ def _encode(texts: list[bytes], tokenizer_file: str, id_bytes: int) -> list[byte
         _word_ids[key] = WordIds(*key)
     known = _word_ids[key]
     if len(known) > CACHED_WORDS:
-        known.clear()
+        for word in list(known)[KEPT_WORDS:]:
+            del known[word]
     return [b"".join(map(known.__getitem__, text.lower().split())) for text in texts]
 
 
