@@ -10,6 +10,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tripmart.functions.parsing import parse_date_time
 from tripmart.operators import demand, heat_effects, sensors
 from tripmart.settings import JULY_2018
 
@@ -137,3 +138,14 @@ def test_gaps_are_filled_and_marked(spark):
     assert found == {
         ("a", 22): (61.0, "measured"), ("a", 23): (62.0, "filled"), ("a", 24): (63.0, "filled"), ("a", 25): (64.0, "filled"),
         ("a", 26): (65.0, "measured"), **{("a", h): (None, "open") for h in range(27, 31)}, ("a", 31): (50.0, "measured"), ("b", 3): (1.0, "measured")}
+
+
+def test_demand_shifts_reads_and_parses_trips_once(spark, tmp_path):
+    trips = [("07/02/2018 10:15", 1), ("07/09/2018 10:15", 1), ("not a time", 1), ("07/02/2018 10:15", None)]
+    spark.createDataFrame(trips, "PU_date string, PU_location_id int").write.parquet(f"{tmp_path}/trips")
+    read = spark.read.parquet(f"{tmp_path}/trips").withColumn("PU_date", parse_date_time("PU_date"))
+    shifts = demand.demand_shifts(read)
+    assert [r.PU_location_id for r in shifts.collect()] == [1]
+    plan = shifts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+    assert plan.count("regexp_replace") == 1

@@ -88,18 +88,27 @@ def demand_shifts(staged_trips: DataFrame, period: Period = JULY_2018) -> DataFr
     Pickups above or below the mean of like hours are added up along the period. The sum is furthest
     from zero where demand changes; a zone without any difference has strength 0 and no hour.
     """
+    # The filter is on counts, since one on pickup times would repeat the text parse of every trip.
+    number = F.when(period.contains(F.col("PU_date")), hour_number("PU_date", period))
     counts = (
-        staged_trips.where(period.contains(F.col("PU_date")) & F.col("PU_location_id").isNotNull())
-        .groupBy("PU_location_id", hour_number("PU_date", period).alias("number")).agg(F.count(F.lit(1)).alias("pickups"))
+        staged_trips.where(F.col("PU_location_id").isNotNull()).select("PU_location_id", number.alias("number"))
+        .groupBy("PU_location_id", "number").agg(F.count("number").alias("pickups")).where("pickups > 0")
     )
+    # A zone's counts, at most one for each hour, are laid out over the whole period without reading trips again.
     first = period.start.hour
-    grid = counts.select("PU_location_id").distinct().withColumn(
-        "number", F.explode(F.sequence(F.lit(first), F.lit(first + period.hours - 1))))
+    by_hour = F.map_from_entries(F.collect_list(F.struct("number", "pickups")))
+    every_hour = F.transform(
+        F.sequence(F.lit(first), F.lit(first + period.hours - 1)), lambda n: F.coalesce(F.col("by_hour")[n], F.lit(0)))
+    grid = (
+        counts.groupBy("PU_location_id").agg(by_hour.alias("by_hour"))
+        .select("PU_location_id", F.posexplode(every_hour).alias("number", "pickups"))
+        .withColumn("number", F.col("number") + first)
+    )
     usual = F.avg("pickups").over(Window.partitionBy("PU_location_id", like_hour(F.col("number"), period)))
     so_far = Window.partitionBy("PU_location_id").orderBy("number")
     zone = Window.partitionBy("PU_location_id")
     hours = (
-        grid.join(counts, ["PU_location_id", "number"], "left").fillna(0, "pickups").withColumn("usual", usual)
+        grid.withColumn("usual", usual)
         .withColumns({"pickups_so_far": F.sum("pickups").over(so_far), "usual_so_far": F.sum("usual").over(so_far)})
         .withColumn("drift", F.abs(F.col("pickups_so_far") - F.col("usual_so_far")))
         .withColumns({"furthest": F.max("drift").over(zone), "all": F.sum("pickups").over(zone)})
