@@ -144,6 +144,15 @@ def test_trips_over_the_month_end_are_recovered(spark, scratch, raw):
     ]
 
 
+def test_only_trips_between_months_are_parsed_again(spark, scratch, raw, monkeypatch):
+    parsed = []
+    monkeypatch.setattr(jobs, "stage_trips", lambda trips: parsed.append(trips) or stage_trips(trips))
+    jobs.backfill_reconciliation(spark, raw, f"{scratch}/parsed-again", [JULY_2018]).collect()
+    months = [(r.PU_date.split("/")[0], r.DO_date.split("/")[0]) for r in parsed[-1].collect()]
+    assert months and all(pickup != dropoff for pickup, dropoff in months)
+    assert parsed[0].count() == raw.trips.count() > len(months)
+
+
 def test_weekly_elasticity_by_hand(spark):
     panel = spark.createDataFrame([
         (2018070100, 1, 70.0, 1), (2018070723, 1, 80.0, 3),  # Sunday to Saturday: 0.2 a degree, mean 2

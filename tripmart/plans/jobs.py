@@ -254,7 +254,9 @@ def backfill_reconciliation(
     recoverable = broadcast_if_small(
         pairs.where("crosses AND known").select("PU_date_id", "DO_date_id")
     ).alias("pair")
-    trip = keyed.alias("trip")
+    # Times in different months differ in the text before the first slash, so most trips need no second parse.
+    pickup_month, dropoff_month = (F.substring_index(name, "/", 1) for name in ("PU_date", "DO_date"))
+    trip = trip_hour_keys(stage_trips(raw.trips.where(pickup_month != dropoff_month))).alias("trip")
     same_hours = [F.col(f"trip.{key}").eqNullSafe(F.col(f"pair.{key}")) for key in ("PU_date_id", "DO_date_id")]
     trip.join(recoverable, same_hours, "left_semi").select(*TRIP_FACT.fieldNames()).write.mode(
         "overwrite"
