@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripmart.llm import language_model, mixing, packing, secret_scan, sharding, tool_calls, toxicity, winnowing
+from tripmart.llm.components import connected_components
 from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.quality_rules import keep_good_documents, measure_quality
 from tripmart.llm.tool_calls import link_tool_calls
@@ -83,6 +84,20 @@ def test_long_lists_lose_no_link(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
 
 
+def test_links_are_stored_before_components_are_built(spark, docs, monkeypatch):
+    """Links still to be computed would take a second Python process in each task that joins them."""
+    plans = []
+
+    def joined(links, *args):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return connected_components(links, *args)
+
+    monkeypatch.setattr("tripmart.llm.near_duplicates.connected_components", joined)
+    near_duplicates(docs)
+    assert len(plans) == 3
+    assert not [plan for plan in plans if re.search("InArrow|InPandas", plan)]
+
+
 def test_quality_measures_match_plain_counts(docs, rows):
     for row in measure_quality(docs).collect():
         w = words(row.text)

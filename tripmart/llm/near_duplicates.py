@@ -226,12 +226,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = checkpointed(_confirmed(first, sets, percent))
     components = connected_components(links)
-    links = links.union(_confirmed(_between_components(pairs, components), sets, percent))
-    components = connected_components(links)
+    # Stored links need no second Python process per task, which Spark would keep, with its memory, for later tasks.
+    across = checkpointed(_confirmed(_between_components(pairs, components), sets, percent))
+    components = connected_components(links.union(across))
     by_value = Window.partitionBy("doc_id").orderBy("value")
     looked_up = crowded.withColumn("place", F.row_number().over(by_value)).where("place <= looked_up")
     sizes = sets.select("doc_id", (F.octet_length("shingles") / 8).cast("long").alias("n_shingles"))
-    more = _block_links(looked_up.select("value", "doc_id").join(sizes, "doc_id"), components, sets, percent)
+    more = checkpointed(_block_links(looked_up.select("value", "doc_id").join(sizes, "doc_id"), components, sets, percent))
     components = connected_components(components.toDF("a", "b").union(more))
 
     members = classes.join(components, F.col("first_id") == F.col("node"), "left").select(
