@@ -76,6 +76,19 @@ def test_clean_star_has_no_missing_cells(spark, scratch, raw):
     assert {r.table_name: (r.kept, r.quarantined) for r in again} == {n: (r.kept, r.quarantined) for n, r in report.items()}
 
 
+def test_clean_star_reads_trips_once(spark, scratch, raw):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    trips = raw.trips.mapInArrow(counted, raw.trips.schema)
+    clean.build_clean_star(spark, replace(raw, trips=trips), f"{scratch}/clean-once", fail_on_missing_hours=False)
+    assert seen.value == raw.trips.count()
+
+
 def test_command_line(spark, scratch):
     folder = table_folder("sf0.001")
     assert main(["add-days", "--input", folder, "--output", f"{scratch}/cli-days", "--day", "2018-07-04"]) == 0
